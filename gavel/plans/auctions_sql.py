@@ -66,9 +66,10 @@ def _us(a: str, b: str) -> str:
     return f"(epoch_us({b}) - epoch_us({a}))"
 
 
-# create_features over the consolidated auctions.
-AUCTION_FEATURES_SQL = f"""
-WITH a AS ({CONSOLIDATED_AUCTIONS_SQL}),
+def features_over(source_sql: str) -> str:
+    """create_features over the rows of ``source_sql``."""
+    return f"""
+WITH a AS ({source_sql}),
 hol AS ({HOLIDAY_DATES_SQL}),
 t0 AS (SELECT min(auction_end_time) AS t0 FROM a),
 b AS (
@@ -143,6 +144,10 @@ SELECT
   {_us('prev_end', 'auction_end_time')} / 3600e6 AS between_auctions
 FROM e, t0"""
 
+
+# create_features over the consolidated auctions.
+AUCTION_FEATURES_SQL = features_over(CONSOLIDATED_AUCTIONS_SQL)
+
 _F = f"({AUCTION_FEATURES_SQL}) f"
 _A = f"({CONSOLIDATED_AUCTIONS_SQL}) a"
 _PUBLIC = f"(SELECT * FROM {_A} WHERE auction_is_private = false AND auction_is_bid_sale = false) p"
@@ -246,6 +251,9 @@ DROP_RARE_MISSING_SQL = _drop_rare_sql(CONSOLIDATED_AUCTIONS_SQL)
 
 FILTERED_RECORDS_SQL = _drop_rare_sql(FILTER_FREQUENT_VIN_SQL)
 
+# create_features over the filtered auctions (the model jobs' design rows).
+FILTERED_FEATURES_SQL = features_over(FILTERED_RECORDS_SQL)
+
 _QUARANTINE_CODES = f"""list_filter([
   CASE WHEN auction_end_time IS NULL THEN 'end_time' END,
   CASE WHEN auction_is_gross_sold IS NULL OR auction_is_private IS NULL OR auction_is_bid_sale IS NULL THEN 'flag' END,
