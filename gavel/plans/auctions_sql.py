@@ -342,3 +342,16 @@ CREATE_FEATURES_LEGACY_SQL = (
     "first_price, auction_floor_price_max, auction_floor_price_min, percentage, percentage_max, "
     "percentage_min, time_discount, week_num AS week_num_cat, lagged_auction_floor_price AS lagged_floor_price "
     "FROM " + _F)
+
+HOURLY_ROLLUP_STREAM_SQL = f"""
+SELECT CAST(floor((epoch_us(auction_end_time) - epoch_us(TIMESTAMP '2021-01-01 00:00:00')) / 3600e6) AS INTEGER)
+    AS hours_since_start,
+  CAST(coalesce(sum(auction_ending_amount), 0) AS DOUBLE) AS auction_ending_amount,
+  CAST(coalesce(sum(auction_ending_amount - auction_floor_price), 0) AS DOUBLE) AS auction_premium,
+  CAST(coalesce(sum(auction_bid_count), 0) AS BIGINT) AS auction_bid_count,
+  CAST(coalesce(sum(auction_view_count), 0) AS BIGINT) AS auction_view_count,
+  CAST(coalesce(sum(auction_distinct_bidding_users_count), 0) AS BIGINT) AS auction_distinct_bidding_users_count,
+  CAST(coalesce(sum(auction_distinct_viewing_users_count), 0) AS BIGINT) AS auction_distinct_viewing_users_count,
+  CAST(coalesce(sum(CAST(auction_is_gross_sold AS INTEGER)), 0) AS BIGINT) AS auction_is_gross_sold,
+  CAST(count(auction_id) AS BIGINT) AS auction_id
+FROM {_A} WHERE auction_end_time IS NOT NULL GROUP BY 1"""
