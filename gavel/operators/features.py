@@ -191,22 +191,31 @@ def _window_features(df: DataFrame) -> DataFrame:
     return with_neighbours(with_price_path(with_run_numbers(df.repartition(*V))))
 
 
-def create_features(df: DataFrame) -> DataFrame:
-    """The model feature table: all auction columns plus every derived feature.
+def row_features(df: DataFrame) -> DataFrame:
+    """All auction columns with the features computed row by row (no windows).
 
-    Flags become 0/1 integers; calendar, holiday, price-path, neighbour and
-    elapsed columns are added.  One output row per input row.
+    Flags become 0/1 integers; calendar, holiday, flag-derived and elapsed
+    columns are added.  Needs no shuffle beyond the one-row minimum end time,
+    so reports that use only these columns stay map-side.
     """
     t0 = first_end_time(df)
     flags = flag_columns()
-    base = df.select(
+    return df.select(
         *[flags[c].alias(c) if c in flags else F.col(c) for c in AUCTION_COLUMNS],
         *[c.alias(n) for n, c in calendar_columns().items()],
         is_us_holiday(F.col("auction_end_time")).alias("is_holiday"),
         *[flags[n].alias(n) for n in ("auctionnum", "auction_premium", "failed", "liquidation")],
         *[c.alias(n) for n, c in elapsed_columns(t0).items()],
     )
-    return _window_features(base)
+
+
+def create_features(df: DataFrame) -> DataFrame:
+    """The model feature table: all auction columns plus every derived feature.
+
+    :func:`row_features` plus the run-number, price-path and neighbour
+    window features.  One output row per input row.
+    """
+    return _window_features(row_features(df))
 
 
 LEGACY_COLUMNS = AUCTION_COLUMNS + [

@@ -98,6 +98,11 @@ def features(spark: SparkSession, source_dir: str) -> DataFrame:
     return feat.create_features(consolidate_extracts(spark, source_dir))
 
 
+def row_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The window-free part of create_features over the consolidated auctions."""
+    return feat.row_features(consolidate_extracts(spark, source_dir))
+
+
 def filtered_features(spark: SparkSession, source_dir: str, n: int = 500) -> DataFrame:
     """create_features over filter_records (no bounds, rare-missing rows dropped)."""
     rows, _ = quality.filter_records(consolidate_extracts(spark, source_dir), n)
@@ -138,11 +143,11 @@ def create_features_legacy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def hourly_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Activity per hour since the first auction end (the flagship report)."""
-    return rollups.hourly_rollup(features(spark, source_dir))
+    return rollups.hourly_rollup(row_features(spark, source_dir))
 
 
 def distinct_hours(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rollups.distinct_hours(features(spark, source_dir))
+    return rollups.distinct_hours(row_features(spark, source_dir))
 
 
 def price_path_subsets(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -186,7 +191,7 @@ def sorted_auctions(spark: SparkSession, source_dir: str) -> DataFrame:
 def week_split(spark: SparkSession, source_dir: str, w: int = 55, k: int | None = None) -> DataFrame:
     from gavel.operators.experiments import week_fold
 
-    return features(spark, source_dir).select("auction_id", "week_num",
+    return row_features(spark, source_dir).select("auction_id", "week_num",
                                               week_fold(F.col("week_num"), w, k).alias("fold"))
 
 

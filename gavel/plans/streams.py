@@ -7,22 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from gavel.session import fresh_path
 from gavel.streaming import ingest
 
-EXTRACT_TABLES = ("auction_runs", "early_extract")
+from gavel.schema import AUCTION_SCHEMA, OLDER_EXTRACT_SCHEMA
 
-
-def _patterns() -> list[str]:
-    return [f"{t}*.parquet" for t in EXTRACT_TABLES]
+# Extract files by name pattern and layout.
+EXTRACT_LAYOUTS = [("auction_runs*.parquet", AUCTION_SCHEMA), ("early_extract*.parquet", OLDER_EXTRACT_SCHEMA)]
 
 
 def extract_stream_ingest(spark: SparkSession, source_dir: str, sink_root: str | None = None,
                           checkpoint: str | None = None) -> DataFrame:
     """Stream both extracts into a sink holding the latest version of each auction."""
     root = sink_root or fresh_path(spark, "stream-auctions")
-    return ingest.ingest_latest(spark, source_dir, _patterns(), root, checkpoint or f"{root}/_checkpoint")
+    return ingest.ingest_latest(spark, source_dir, EXTRACT_LAYOUTS, root, checkpoint or f"{root}/_checkpoint")
 
 
 def hourly_rollup_stream(spark: SparkSession, source_dir: str, sink_root: str | None = None,
                          checkpoint: str | None = None) -> DataFrame:
     """Stream both extracts into a continuously updated hourly activity rollup."""
     root = sink_root or fresh_path(spark, "stream-rollup")
-    return ingest.rollup_latest(spark, source_dir, _patterns(), root, checkpoint or f"{root}/_checkpoint")
+    return ingest.rollup_latest(spark, source_dir, EXTRACT_LAYOUTS, root, checkpoint or f"{root}/_checkpoint")

@@ -74,3 +74,11 @@ RESULTS_FIELDS = [
 ]
 RESULTS_COLUMNS = [n for n, _ in RESULTS_FIELDS]
 RESULT_KEY = ["experiment", "dv", "model", "train_test"]
+
+# The older extract layout: no lister category or private lane, and times
+# and odometer delivered as text.
+_OLDER_TEXT = {"auction_start_time", "auction_end_time", "auction_odometer"}
+OLDER_EXTRACT_SCHEMA = T.StructType([
+    T.StructField(n, T.StringType() if n in _OLDER_TEXT else t, True)
+    for n, t in AUCTION_FIELDS if n not in ("auction_lister_id", "auction_private_lane")
+])

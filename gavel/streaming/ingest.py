@@ -16,6 +16,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gavel.functions.columns import floor_units_between
 from gavel.operators.features import flag_columns
@@ -26,16 +27,16 @@ from gavel.sources.versioned import VersionedTable, upsert_latest
 DEFAULT_ORIGIN = datetime(2021, 1, 1)
 
 
-def extract_streams(spark: SparkSession, folder: str, patterns: list[str],
+def extract_streams(spark: SparkSession, folder: str, layouts: list[tuple[str, StructType]],
                     files_per_trigger: int = 1) -> DataFrame:
-    """Files in ``folder`` matching each glob pattern, as one typed stream of auction rows.
+    """Files in ``folder`` matching each (glob pattern, schema) layout, as one typed stream.
 
-    Each pattern is one extract layout; new files matching it are picked up
-    as they land, ``files_per_trigger`` at a time.
+    New files matching a pattern are picked up as they land,
+    ``files_per_trigger`` at a time; the schemas are declared, so a layout
+    with no file yet is simply empty.
     """
     streams = []
-    for pattern in patterns:
-        schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    for pattern, schema in layouts:
         streams.append(spark.readStream.schema(schema).option("pathGlobFilter", pattern)
                        .option("maxFilesPerTrigger", files_per_trigger).parquet(folder))
     return extracts.union_extracts(streams)
@@ -47,8 +48,8 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def ingest_latest(spark: SparkSession, folder: str, patterns: list[str], sink_root: str,
-                  checkpoint: str) -> DataFrame:
+def ingest_latest(spark: SparkSession, folder: str, layouts: list[tuple[str, StructType]],
+                  sink_root: str, checkpoint: str) -> DataFrame:
     """Keep the newest version (by extracted_at) of every auction seen, in a versioned sink."""
     sink = VersionedTable(spark, sink_root)
 
@@ -59,7 +60,7 @@ def ingest_latest(spark: SparkSession, folder: str, patterns: list[str], sink_ro
         merged = upsert_latest(sink.read("data"), extracts.latest_version(batch), ["auction_id"], "extracted_at")
         sink.commit({"data": merged}, tag)
 
-    _run(extract_streams(spark, folder, patterns), apply, checkpoint)
+    _run(extract_streams(spark, folder, layouts), apply, checkpoint)
     return sink.read("data")
 
 
@@ -77,7 +78,8 @@ def _rollup_input(latest: DataFrame, origin: datetime) -> DataFrame:
         flags["auction_is_gross_sold"].alias("auction_is_gross_sold"))
 
 
-def rollup_latest(spark: SparkSession, folder: str, patterns: list[str], sink_root: str, checkpoint: str,
+def rollup_latest(spark: SparkSession, folder: str, layouts: list[tuple[str, StructType]], sink_root: str,
+                  checkpoint: str,
                   origin: datetime = DEFAULT_ORIGIN) -> DataFrame:
     """Maintain the hourly rollup of the latest auction versions as rows stream in.
 
@@ -107,5 +109,5 @@ def rollup_latest(spark: SparkSession, folder: str, patterns: list[str], sink_ro
         sink.commit({"auctions": merged, "rollup": rollup}, tag)
         merged.unpersist()
 
-    _run(extract_streams(spark, folder, patterns), apply, checkpoint)
+    _run(extract_streams(spark, folder, layouts), apply, checkpoint)
     return sink.read("rollup")
