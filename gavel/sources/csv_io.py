@@ -2,23 +2,31 @@
 
 CSV has no types and one empty token, so the options are chosen to keep
 every value: nulls are written as an unquoted empty field and empty strings
-as a quoted one, quotes are doubled (RFC 4180), surrounding spaces are kept,
-fields may span lines, and timestamps carry all six fraction digits.
+as a quoted one (``""``), quotes are doubled (RFC 4180), surrounding spaces
+are kept, fields may span lines, and timestamps carry all six fraction
+digits.  Spark's reader maps a quoted empty field to its ``emptyValue`` and
+then to null when that equals ``nullValue``; reading quoted empties as a NUL
+placeholder and mapping it back to ``""`` keeps the two apart.  A text value
+made of one NUL character alone is the only one that reads back changed
+(as an empty string).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from gavel.schema import AUCTION_SCHEMA
 
+# What a quoted empty field reads as before it is mapped back to "".
+EMPTY_PLACEHOLDER = "\u0000"
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -28,13 +36,17 @@ CSV_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of headed CSV files, replacing what is there."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("quoteAll", "false").option("emptyValue", '""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType = AUCTION_SCHEMA) -> DataFrame:
     """Read a folder written by :func:`write_csv` with an explicit schema."""
-    return (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
-            .option("mode", "FAILFAST").schema(schema).csv(path))
+    raw = (spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("emptyValue", EMPTY_PLACEHOLDER)
+           .option("mode", "FAILFAST").schema(schema).csv(path))
+    return raw.select(*[
+        F.when(F.col(f.name) == EMPTY_PLACEHOLDER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f.name)
+        for f in schema.fields])
 
 
 def csv_roundtrip(df: DataFrame, path: str, schema: StructType = AUCTION_SCHEMA) -> DataFrame:

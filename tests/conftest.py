@@ -39,6 +39,12 @@ def small_dir() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def mid_dir() -> str:
+    """sf0.01: the smallest scale where some vehicle code passes the frequency rule."""
+    return os.path.join(data_root(), "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     odd = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")

@@ -89,12 +89,12 @@ def test_coefficients_match_closed_form(spark, small_dir, name):
         assert got[term] == pytest.approx(want[term], rel=1e-6, abs=1e-9)
 
 
-def test_saved_model_predicts_the_same(spark, small_dir):
-    table = experiments.design_table(spark, small_dir)
-    exp = experiments._grid_experiment(spark, small_dir, "auction_floor_price", "linear")
+def test_saved_model_predicts_the_same(spark, mid_dir):
+    table = experiments.design_table(spark, mid_dir)
+    exp = experiments._grid_experiment(spark, mid_dir, "auction_floor_price", "linear")
     _, before, _ = models.fit_experiment(table, exp)
     path = tempfile.mkdtemp(prefix="model-") + "/m"
-    after = experiments.model_roundtrip_score(spark, small_dir, model_path=path)
+    after = experiments.model_roundtrip_score(spark, mid_dir, model_path=path)
     joined = before.join(after, "auction_id").select(
         F.max(F.abs(before.prediction - after.prediction)).alias("d"), F.count(F.lit(1)).alias("n"))
     row = joined.first()
@@ -105,15 +105,15 @@ def _finite(rows):
     return all(v is None or not isinstance(v, float) or math.isfinite(v) for r in rows for v in r)
 
 
-def test_regression_experiment_invariants(spark, small_dir):
-    rows = experiments.experiment_regression(spark, small_dir, model="ridge_a1").collect()
+def test_regression_experiment_invariants(spark, mid_dir):
+    rows = experiments.experiment_regression(spark, mid_dir, model="ridge_a1").collect()
     assert {r.train_test for r in rows} == {"train", "test"} and _finite(rows)
     for r in rows:
         assert r.rmse == pytest.approx(math.sqrt(r.mse))
 
 
-def test_classification_experiment_invariants(spark, small_dir):
-    rows = experiments.experiment_classification(spark, small_dir).collect()
+def test_classification_experiment_invariants(spark, mid_dir):
+    rows = experiments.experiment_classification(spark, mid_dir).collect()
     for r in rows:
         assert sum(sum(x) for x in r.confusion_matrix) == r.sample_size
         assert r.roc_auc_score is None or 0 <= r.roc_auc_score <= 1
