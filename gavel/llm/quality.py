@@ -23,7 +23,7 @@ START, END, FIRST = 1, 2, 3       # symbols: the marks around a text, then the c
 SYMBOLS = 0x110000                # a text can hold no other characters than these
 CHARS_AT_ONCE = 1_500_000
 SHARD_GRAMS = 50_000              # n-grams of the model in a shard, about
-QUANTILE = 0.995
+QUANTILE = 0.999
 
 
 def _grams(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:

@@ -22,9 +22,11 @@ WORD = re.compile(r"[^\W_]+")
 BUCKETS = 1 << 18
 SIZES = (3, 4, 5, 6)   # characters of an n-gram, with a mark before and after the word
 DIMENSIONS = 8
-WINDOW = 8             # words averaged together
-SHARPNESS = 4.0        # of the smooth maximum
-STEPS = 120
+WINDOW = 1             # words averaged together; an insult may stand alone
+SHARPNESS = 8.0        # of the smooth maximum
+STEPS = 60
+LEAST_TEXTS = 4        # an n-gram of fewer training texts says nothing (of very few texts, 2 are enough)
+DECAY = 20.0           # pulls vectors to zero, so that n-grams of many texts prevail
 SAMPLE = 4000          # most documents used for training, half of each label
 SAMPLE_CHARS = 40_000_000  # most characters of them all together
 KNOWN_WORDS = 400_000  # most word scores that a worker remembers
@@ -71,6 +73,20 @@ def _pooled(windows: np.ndarray) -> float:
     return top + np.log(np.mean(np.exp(SHARPNESS * (windows - top)))) / SHARPNESS
 
 
+def _texts_with(docs: list[np.ndarray], owner: np.ndarray, bucket: np.ndarray) -> np.ndarray:
+    """In how many texts each bucket occurs."""
+    order = np.argsort(owner, kind="stable")
+    bucket = bucket[order]
+    ends = np.searchsorted(owner[order], np.arange(owner.max() + 2))
+    found = np.zeros(BUCKETS, dtype=np.int64)
+    for doc in docs:
+        words = np.unique(doc)
+        length = ends[words + 1] - ends[words]
+        place = np.repeat(ends[words] - np.cumsum(length) + length, length) + np.arange(length.sum())
+        found[np.unique(bucket[place])] += 1
+    return found
+
+
 def train(texts: list[str], labels: np.ndarray, seed: int = 7) -> ToxicityModel:
     """Fit n-gram vectors and softmax weights together by gradient descent (Adam).
 
@@ -86,6 +102,9 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 7) -> ToxicityModel:
     docs = [np.array([numbers.setdefault(w, len(numbers)) for w in tokens[i]]) for i in used]
     owner, bucket = word_grams(list(numbers))
     grams = np.bincount(owner, minlength=len(numbers))
+    texts_with = _texts_with(docs, owner, bucket)
+    common = texts_with[bucket] >= min(LEAST_TEXTS, 2 + len(docs) // 200)
+    owner, bucket = owner[common], bucket[common]
     buckets, bucket = np.unique(bucket, return_inverse=True)
     words = np.concatenate(docs)
     length = np.array([len(d) for d in docs])
@@ -116,7 +135,7 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 7) -> ToxicityModel:
         by_word = np.bincount(words, np.cumsum(edge)[:-1], len(numbers)) / grams
         by_gram = np.bincount(bucket, by_word[owner], len(buckets))
         for x, slope, (mean, square) in zip(
-                (vectors, softmax, bias), (np.outer(by_gram, softmax), vectors.T @ by_gram, np.array([error.sum()])),
+                (vectors, softmax, bias), (np.outer(by_gram, softmax) + DECAY / len(buckets) * vectors, vectors.T @ by_gram, np.array([error.sum()])),
                 state, strict=True):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope * slope - square)
