@@ -21,25 +21,46 @@ from gavel.llm.tables import written
 
 START, END, FIRST = 1, 2, 3       # symbols: the marks around a text, then the code points
 SYMBOLS = 0x110000                # a text can hold no other characters than these
-CHARS_AT_ONCE = 1_500_000
-SHARD_GRAMS = 50_000              # n-grams of the model in a shard, about
+CHARS_AT_ONCE = 500_000
+SHARD_GRAMS = 25_000              # n-grams of the model in a shard, about
 QUANTILE = 0.999
 
 
-def _grams(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For orders 3, 2 and 1: each text's n-grams as numbers, and the text's place in the list.
+def _symbols(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of all texts in a row, two start marks before and an end mark after each, and whose they are."""
+    parts = [np.frombuffer(t.encode("utf-32-le", "surrogatepass"), dtype=np.uint32) for t in texts]
+    marked = [x for p in parts for x in ([START - FIRST] * 2, p.astype(np.int64), [END - FIRST])]
+    return np.concatenate(marked) + FIRST, np.repeat(np.arange(len(texts)), [len(p) + 3 for p in parts])
+
+
+def _numbered(*symbols: np.ndarray) -> np.ndarray:
+    """N-grams as numbers, a symbol at 21 bits; no two orders share a number."""
+    gram = symbols[0]
+    for more in symbols[1:]:
+        gram = (gram << 21) | more
+    return gram
 
-    An n-gram is its symbols at 21 bits each; no two orders share a number.
+
+def _text_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(n-gram, text, count) for the orders 1 to 3, by n-gram.
+
+    Symbols get small numbers first, so n-gram and text fit one sortable number.
     """
-    parts = [np.frombuffer(t.encode("utf-32-le", "surrogatepass"), dtype=np.uint32) for t in texts]
-    symbols = np.concatenate([x for p in parts for x in ([START - FIRST] * 2, p.astype(np.int64), [END - FIRST])]) + FIRST
-    owner = np.repeat(np.arange(len(texts)), [len(p) + 3 for p in parts])
-    first = np.concatenate([[True], owner[1:] != owner[:-1]])
-    pairs = (symbols[:-1] << 21) | symbols[1:]
-    triples = (symbols[:-2] << 42) | pairs[1:]
-    inside = owner[:-2] == owner[2:]
-    return [(triples[inside], owner[2:][inside]), (pairs[owner[:-1] == owner[1:]], owner[1:][~first[1:]]),
-            (symbols[~first], owner[~first])]
+    symbols, owner = _symbols(texts)
+    alphabet = np.flatnonzero(np.bincount(symbols))
+    number = np.zeros(alphabet[-1] + 1, dtype=np.int64)
+    number[alphabet] = np.arange(len(alphabet))
+    small, size, found = number[symbols], len(alphabet), []
+    for order in (1, 2, 3):
+        last = np.arange(max(order, 2) - 1, len(symbols))
+        last = last[owner[last] == owner[last - max(order, 2) + 1]]  # the first start mark ends no n-gram
+        code = sum(small[last - i] * size ** i for i in range(order)) * len(texts) + owner[last]
+        code.sort()
+        edge = np.flatnonzero(np.concatenate([[True], code[1:] != code[:-1]]))
+        count, code = np.diff(edge, append=len(code)), code[edge]
+        gram, text = np.divmod(code, len(texts))
+        found.append((_numbered(*(alphabet[gram // size ** i % size] for i in reversed(range(order)))), text, count))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
 def _chunks(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
@@ -51,7 +72,9 @@ def _chunks(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
 def _trigrams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         for part in _chunks(frame):
-            gram, n = np.unique(_grams(part["text"].tolist())[0][0], return_counts=True)
+            symbols, owner = _symbols(part["text"].tolist())
+            triples = _numbered(symbols[:-2], symbols[1:-1], symbols[2:])[owner[:-2] == owner[2:]]
+            gram, n = np.unique(triples, return_counts=True)
             yield pd.DataFrame({"gram": gram, "n": n})
 
 
@@ -115,11 +138,7 @@ def _counted(shards: int):
         for frame in frames:
             for part in _chunks(frame.assign(text=frame["text"].fillna(""))):
                 rows = []
-                grams = _grams(part["text"].tolist())
-                gram, owner = (np.concatenate([g[i] for g in grams]) for i in (0, 1))
-                known, place = np.unique(gram, return_inverse=True)
-                pair, count = np.unique(place * len(part) + owner, return_counts=True)
-                gram, owner = known[pair // len(part)], pair % len(part)
+                gram, owner, count = _text_counts(part["text"].tolist())
                 for shard in range(shards):
                     own = gram % shards == shard
                     rows.append((shard, part["doc_id"].tolist(), part["lang"].tolist(), int(own.sum()),
