@@ -13,6 +13,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,7 +87,7 @@ def _related(percent: int):
             lists = table.column("sketch").combine_chunks()
             if isinstance(lists, pa.ChunkedArray):
                 lists = pa.concat_arrays(lists.chunks)
-            ends = np.concatenate([[0], np.cumsum(pa.compute.list_value_length(lists).to_numpy())])
+            ends = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
             slots = lists.flatten().to_numpy() % SLOTS
             nodes = table.column("node").to_pylist()
             a, b = [], []

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from gavel.session import fresh_path
@@ -36,7 +37,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str,
         keys = table.column(key).combine_chunks()
         if isinstance(keys, pa.ChunkedArray):
             keys = pa.concat_arrays(keys.chunks)
-        changed = np.asarray(pa.compute.not_equal(keys[1:], keys[:-1]))
+        changed = np.asarray(pc.not_equal(keys[1:], keys[:-1]))
         return np.concatenate([[0], np.flatnonzero(changed) + 1, [len(table)]])
 
     for batch in batches:
