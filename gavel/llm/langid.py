@@ -52,30 +52,30 @@ def text_vectors(texts: list[str]) -> np.ndarray:
         owner.append(sum(map(len, points[-3:] if len(x) and x[-1] else points[-2:])))
     points = np.concatenate(points).astype(np.int64)
     owner = np.repeat(np.arange(len(texts)), owner)
-    alphabet, letter = np.unique(points, return_inverse=True)
-    size = len(alphabet)
-    gram = (letter[:-2] * size + letter[1:-1]) * size + letter[2:]
+    alphabet = np.flatnonzero(np.bincount(points))
+    place = np.zeros(alphabet[-1] + 1, dtype=np.int64)
+    place[alphabet] = np.arange(len(alphabet))
+    letter, size = place[points], len(alphabet)
     inside = (owner[:-2] == owner[2:]) & (points[1:-1] + points[2:] > 0)
-    gram, owner = gram[inside], owner[:-2][inside]
-    if size ** 3 <= 30_000_000:
-        known = np.flatnonzero(np.bincount(gram, minlength=1))
-        number = np.zeros(known.max(initial=0) + 1, dtype=np.int64)
-        number[known] = np.arange(len(known))
-        number = number[gram]
-    else:
-        known, number = np.unique(gram, return_inverse=True)
+    # Trigram and text in one number: sorting brings equal ones together, which counts them.
+    code = (((letter[:-2] * size + letter[1:-1]) * size + letter[2:]) * len(texts) + owner[:-2])[inside]
+    code.sort()
+    first = np.flatnonzero(np.concatenate([[True], code[1:] != code[:-1]])) if len(code) else np.zeros(0, dtype=np.int64)
+    count = np.diff(first, append=len(code))
+    gram, owner = np.divmod(code[first], len(texts))
+    number = np.cumsum(np.diff(gram, prepend=gram[:1]) > 0)
+    known = gram[np.flatnonzero(np.diff(gram, prepend=-1))]
     own = letter_vectors(alphabet)
     out = np.zeros((len(texts), DIMENSIONS), dtype=np.float32)
-    order = np.argsort(number, kind="stable")
-    number, owner = number[order], owner[order]
     step = max(1, 8_000_000 // max(DIMENSIONS, len(texts)))
     for low in range(0, len(known), step):
         part = known[low:low + step]
         a, b = np.searchsorted(number, [low, low + len(part)])
-        counts = np.bincount(owner[a:b] * len(part) + number[a:b] - low, minlength=len(texts) * len(part))
+        counts = np.zeros((len(texts), len(part)), dtype=np.float32)
+        counts[owner[a:b], number[a:b] - low] = count[a:b]
         vectors = (np.roll(own, 2, 1)[part // (size * size)] * np.roll(own, 1, 1)[part // size % size]
                    * own[part % size])
-        out += counts.reshape(len(texts), len(part)).astype(np.float32) @ vectors
+        out += counts @ vectors
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
