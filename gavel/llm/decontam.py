@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WINDOW = 8          # template words of a window
+from gavel.llm.tables import written
+
+WINDOW = 8          # template words of a window, a power of two
 PLAIN = 4           # of these, as many at least are ordinary words
 LEAST_WINDOWS = 3   # that line up, or all of a shorter item
 BROADCAST_WINDOWS = 200_000  # more benchmark windows are joined by shuffle
@@ -23,7 +25,7 @@ UNITS = ("mm|cm|km|kg|mg|ml|lb|lbs|oz|ft|mph|kmh|hz|kb|mb|gb|inches|inch|feet|fo
 
 def words_of(text: Column) -> Column:
     """The words of a text between white space."""
-    return F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
 
 
 def template_of(text: Column) -> Column:
@@ -34,10 +36,11 @@ def template_of(text: Column) -> Column:
     punctuation at the ends of words.  The number of words stays.
     """
     begin, end, mark = r"(?<![^\x20\x09-\x0D])", r"(?![^\x20\x09-\x0D])", r"[^\x20\x09-\x0D\p{L}\p{N}]"
-    text = F.regexp_replace(text, rf"{begin}{mark}*+\p{{N}}[\p{{N}}.,:/%-]*+{mark}*+{end}", "#number")
-    text = F.regexp_replace(text, rf"(?i)(?<=#number[\x20\x09-\x0D])(?:{UNITS}){mark}*+{end}", "#unit")
-    text = F.regexp_replace(text, rf"(?<=[\p{{L}}\p{{N}},;]\x20)\p{{Lu}}\p{{Ll}}++(?:'s)?{mark}*+{end}", "#name")
-    return F.regexp_replace(F.lower(text), rf"(?<=[\p{{L}}\p{{N}}]){mark}++{end}", "")
+    other = r"(?=[^a-z\x20])"  # passes over most characters at once
+    text = F.regexp_replace(text, rf"{other}{begin}{mark}*+\p{{N}}[\p{{N}}.,:/%-]*+{mark}*+{end}", "#number")
+    text = F.regexp_replace(text, rf"(?i)(#number[\x20\x09-\x0D])(?:{UNITS}){mark}*+{end}", "$1#unit")
+    text = F.regexp_replace(text, rf"{other}(?<=[\p{{L}}\p{{N}},;]\x20)\p{{Lu}}\p{{Ll}}++(?:'s)?{mark}*+{end}", "#name")
+    return F.regexp_replace(F.lower(text), rf"{other}(?<=[\p{{L}}\p{{N}}]){mark}++{end}", "")
 
 
 def is_slot(word: Column) -> Column:
@@ -46,11 +49,18 @@ def is_slot(word: Column) -> Column:
 
 
 def _windows(table: DataFrame, key: str, place: str) -> DataFrame:
-    """(key, place, window): hash of every WINDOW template words of the texts."""
-    words = table.select(key, words_of(template_of(F.col("text"))).alias("words")).where(F.size("words") >= WINDOW)
-    hashes = F.transform(F.sequence(F.lit(0), F.size("words") - WINDOW),
-                         lambda i: F.xxhash64(F.slice("words", i + 1, WINDOW)))
-    return words.select(key, F.posexplode(hashes).alias(place, "window"))
+    """(key, place, window): hash of every WINDOW template words of the texts.
+
+    Hashes of single words are joined to hashes of two, four and eight.
+    """
+    hashes = table.select(key, F.transform(words_of(template_of(F.col("text"))), lambda w: F.xxhash64(w)).alias("hashes"))
+    span = 1
+    while span < WINDOW:
+        pairs = F.greatest(F.size("hashes") - span, F.lit(0))
+        hashes = hashes.select(key, F.zip_with(
+            F.slice("hashes", 1, pairs), F.slice("hashes", span + 1, pairs), lambda a, b: F.xxhash64(a, b)).alias("hashes"))
+        span *= 2
+    return hashes.select(key, F.posexplode(F.coalesce("hashes", F.array().cast("array<long>"))).alias(place, "window"))
 
 
 def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -73,13 +83,13 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
              .where(F.size(plain) >= PLAIN).select("item_id", "item_place", "window").distinct())
     if items.count() <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
-    aligned = (_windows(documents, "doc_id", "place").join(items, "window")
+    shifted = (_windows(documents, "doc_id", "place").join(items, "window")
                .groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
                .agg(F.countDistinct("item_place").alias("windows"), F.min("item_place").alias("first"),
-                    (F.max("item_place") - F.min("item_place") + WINDOW).alias("length"))
-               .join(benchmark.drop("text"), "item_id")
-               .withColumn("item_windows", F.size("item_words") - WINDOW + 1)
-               .where(F.col("windows") >= F.least(F.lit(LEAST_WINDOWS), "item_windows")))
+                    (F.max("item_place") - F.min("item_place") + WINDOW).alias("length")))
+    # Written, so that a small result is known to be small and whole documents need no shuffle to join it.
+    aligned = written(shifted.join(benchmark.select("item_id", (F.size("item_words") - WINDOW + 1).alias("item_windows")), "item_id")
+                      .where(F.col("windows") >= F.least(F.lit(LEAST_WINDOWS), "item_windows")).distinct(), "aligned")
 
     def stretch(words: str, start: Column) -> Column:
         return F.slice(words, start + 1, F.col("length"))
@@ -92,7 +102,8 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         stretch("words", F.col("first") + F.col("shift")).alias("value")), lambda x: is_slot(x["type"]))
     pairs = F.array_distinct(F.transform(slots, lambda x: F.struct(
         bare(x["item_value"]).alias("item_value"), bare(x["value"]).alias("value"))))
-    return (aligned.join(documents.select("doc_id", words_of(F.col("text")).alias("words")), "doc_id")
+    return (documents.join(aligned, "doc_id").withColumn("words", words_of(F.col("text"))).drop("text")
+            .join(benchmark.drop("text"), "item_id")
             .withColumn("pairs", pairs)
             .where((F.size(F.array_distinct("pairs.item_value")) == F.size("pairs"))
                    & (F.size(F.array_distinct("pairs.value")) == F.size("pairs")))
