@@ -14,6 +14,9 @@ VOCABULARY = "word_bpe_49k.json"
 KNOWN_CHUNKS = 400_000  # most chunks whose ids a worker remembers
 MARK = "\x00"           # encoded between chunks to find their ends again
 AT_ONCE = 200
+BYTES_AT_ONCE = 8_000_000
+# The vocabulary splits here anyway; a space more makes for fewer different chunks.  No | as in <|endoftext|>.
+WORD_END = r"([\p{Ll}\p{Lo}\pN])([!-/:-@\[-`{}~])"
 
 
 class ChunkEncoder:
@@ -62,10 +65,15 @@ class ChunkEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and how many each text has; null counts as empty."""
-        lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        if texts.nbytes > BYTES_AT_ONCE and len(texts) > 1:
+            half = len(texts) // 2
+            return tuple(np.concatenate(x) for x in zip(self.encode(texts[:half]), self.encode(texts[half:]), strict=True))
+        texts = pc.fill_null(texts, "")
+        # Letters are encoded in lower case anyway; but special tokens count only as they are written.
+        texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        lists = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, WORD_END, r"\1 \2"))
         chunks = lists.flatten().dictionary_encode()
-        # ASCII capitals are encoded in lower case anyway; other letters are left to the tokenizer.
-        distinct = [c.lower() if c.isascii() else c for c in chunks.dictionary.to_pylist()]
+        distinct = chunks.dictionary.to_pylist()
         if len(self.place) > KNOWN_CHUNKS:
             self._forget()
         new = list(dict.fromkeys(c for c in distinct if c not in self.place))
