@@ -57,9 +57,9 @@ def _luhn(number: str) -> bool:
     return total % 10 == 0
 
 
-def known_spans(text: str) -> list[tuple[int, int, str, int]]:
-    """(order, start, kind, end) of the values of known form."""
-    found = []
+def known_spans(text: str) -> tuple[list[tuple[int, int, str, int]], list[tuple[int, int]]]:
+    """(order, start, kind, end) of the values of known form; (start, end) of numbers like cards that fail their check."""
+    found, failed = [], []
     if "@" in text:
         found += [(0, a, "email", b) for a, b in _emails(text)]
     for m in IP.finditer(text):
@@ -68,13 +68,16 @@ def known_spans(text: str) -> list[tuple[int, int, str, int]]:
             found.append((1, m.start(), "ip", m.end()))
     for m in CARD.finditer(text):
         number = m[0].replace(" ", "").replace("-", "")
-        if 16 <= len(number) <= 19 and _luhn(number):
-            found.append((2, m.start(), "card", m.end()))
+        if 16 <= len(number) <= 19:
+            if _luhn(number):
+                found.append((2, m.start(), "card", m.end()))
+            else:
+                failed.append((m.start(), m.end()))
     if "+" in text:
         for m in PHONE.finditer(text):
             if 8 <= sum(c in digits for c in m[0]) <= 15:
                 found.append((3, m.start(), "phone", m.end()))
-    return found
+    return found, failed
 
 
 def shape(value: str) -> str:
@@ -82,10 +85,12 @@ def shape(value: str) -> str:
     return re.sub("a+", "a", re.sub("9+", "9", re.sub("[0-9]", "9", re.sub(r"[^\W\d_]", "a", value))))
 
 
-def _mentions(text: str, spans: list[tuple[int, int, str, int]]) -> Iterator[tuple[str, str, int, int, bool]]:
-    """(pattern, value, start, end, seed) for known values and for words with digits outside them."""
-    taken = sorted((start, end) for _, start, _, end in spans)
-    places = [(a, b, True) for a, b in taken]
+def _mentions(text: str, spans: list[tuple[int, int, str, int]],
+              failed: list[tuple[int, int]]) -> Iterator[tuple[str, str, int, int, bool]]:
+    """(pattern, value, start, end, seed) for known values and for words with digits outside them and the failed ones."""
+    seeds = sorted((start, end) for _, start, _, end in spans)
+    places = [(a, b, True) for a, b in seeds]
+    taken = sorted(seeds + failed)
     last = 0
     for m in VALUE.finditer(text) if re.search("[0-9]", text) else ():
         while last < len(taken) and taken[last][1] <= m.start():
@@ -106,8 +111,9 @@ def _scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                          ("seed", pa.bool_())])
     for batch in batches:
         texts = [t or "" for t in batch.column("text").to_pylist()]
-        spans = [known_spans(t) for t in texts]
-        mentions = [list(_mentions(t, s)) for t, s in zip(texts, spans, strict=True)]
+        known = [known_spans(t) for t in texts]
+        spans = [found for found, _ in known]
+        mentions = [list(_mentions(t, *k)) for t, k in zip(texts, known, strict=True)]
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(entry, entry + len(texts)), pa.int64()), batch.column("own"),
              pa.array(spans, pa.list_(span)), pa.array(mentions, pa.list_(mention))],
