@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gavel.llm import decontam, langid, neardup, packing, pii
 from gavel.llm.tables import written
 
-LEAST_COSINE = 0.3  # a text further from every language than this is in none of them
+LEAST_COSINE = 0.1  # three times what a text unlike every language gets by chance; short texts get little more
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,24 +22,25 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def _identified(docs: DataFrame) -> DataFrame:
-    """The documents with a column ``key``: the id or, where it is null, a hash of the text."""
-    return docs.withColumn("key", F.coalesce("doc_id", F.xxhash64("text")))
+    """(key, row): each document as one value, with a key that only rows of the same id and text share."""
+    return docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id.  Of repeated rows one stays."""
+    """One document of each group of near-duplicates.  Of repeated rows one stays; so does every text without words."""
     keyed = _identified(docs)
-    kept = neardup.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"), words=5, percent=80) \
+    kept = neardup.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text"), words=5, percent=80) \
         .where("kept").select(F.col("doc_id").alias("key")).distinct()
-    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select(docs.columns)
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     keyed = _identified(docs)
-    leaks = decontam.leaked_items(keyed.select(F.col("key").alias("doc_id"), "text"),
+    leaks = decontam.leaked_items(keyed.select(F.col("key").alias("doc_id"), "row.text"),
                                   spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return keyed.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select(docs.columns)
+    leaked = written(leaks.select(F.col("doc_id").alias("key")).distinct(), "leaked")
+    return keyed.join(leaked, "key", "left_anti").select("row.*")
 
 
 def masked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
