@@ -9,6 +9,7 @@ independent of the row count.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -117,3 +118,27 @@ def one_hot_unknown(df: DataFrame, columns: list[str], w: int = 55) -> DataFrame
     joined = long.join(levels, (F.col("column_name") == F.col("_c")) & F.col("level").eqNullSafe(F.col("_l")),
                        "left_semi")
     return joined.select("auction_id", "column_name", "level")
+
+
+def sparse_matrix(rows: DataFrame, encoded: list[str], passed: list[str]) -> DataFrame:
+    """``rows`` with ``features``: an indicator per level of the ``encoded`` columns, then the ``passed`` ones.
+
+    Each column's first level has no indicator, nor has null.  Vectors are
+    sparse, so columns may have many levels.
+    """
+    types = dict(rows.dtypes)
+    # Numbers are padded to sort as text; the mark keeps empty text a level like others.
+    level = {c: F.concat(F.lit("="), F.col(c) if types[c] == "string" else F.lpad(F.col(c).cast("string"), 20, "0"))
+             for c in encoded}
+    ends = rows.agg(*[f(x).alias(f"{f.__name__}_{c}") for c, x in level.items() for f in (F.min, F.max)]).first() if encoded else {}
+    varied = [c for c in encoded if ends[f"min_{c}"] != ends[f"max_{c}"]]
+    data = rows.select("*", *[F.coalesce(level[c], F.lit(ends[f"min_{c}"])).alias(f"{c}__level") for c in varied],
+                       *[F.col(c).cast("double").alias(f"{c}__number") for c in passed])
+    if varied:
+        indexer = StringIndexer(inputCols=[f"{c}__level" for c in varied], outputCols=[f"{c}__index" for c in varied],
+                                stringOrderType="alphabetDesc")  # the encoder leaves out the last
+        data = indexer.fit(data).transform(data)
+        encoder = OneHotEncoder(inputCols=[f"{c}__index" for c in varied], outputCols=[f"{c}__flags" for c in varied])
+        data = encoder.fit(data).transform(data)
+    columns = [f"{c}__flags" for c in varied] + [f"{c}__number" for c in passed]
+    return VectorAssembler(inputCols=columns, outputCol="features").transform(data)

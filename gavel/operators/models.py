@@ -113,7 +113,7 @@ def preprocessing_stages(train: DataFrame, cat: list[str], num: list[str], dv: s
         stages.append(StringIndexer(inputCols=[f"{c}__lvl" for c in cat], outputCols=[f"{c}__idx" for c in cat],
                                     handleInvalid="keep", stringOrderType="alphabetAsc"))
         stages.append(OneHotEncoder(inputCols=[f"{c}__idx" for c in cat], outputCols=[f"{c}__vec" for c in cat],
-                                    dropLast=True, handleInvalid="keep"))
+                                    dropLast=True, handleInvalid="error"))  # the indexer's last level is the unseen one
     stages.append(VectorAssembler(inputCols=[f"{c}__vec" for c in cat] + [f"{c}__z" for c in num],
                                   outputCol="features"))
     return stages

@@ -119,7 +119,7 @@ def filter_records(df: DataFrame, n: int = 500, min_floor_price: float | None =
     if drop:
         rows, summary = drop_rare_missing(rows)
     if output_path:
-        rows.write.mode("overwrite").parquet(output_path)
+        rows.write.parquet(output_path)
         rows = df.sparkSession.read.parquet(output_path)
     return rows, summary
 
@@ -161,7 +161,7 @@ def split_quarantine(rows: DataFrame, quarantine_path: str) -> DataFrame:
     checked = with_rule_breaches(rows)
     (checked.filter(F.size("reasons") > 0)
      .select("auction_id", "extract_file", "extracted_at", "reasons")
-     .write.mode("overwrite").parquet(quarantine_path))
+     .write.parquet(quarantine_path))
     return checked.filter(F.size("reasons") == 0).drop("reasons")
 
 

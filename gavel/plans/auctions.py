@@ -27,7 +27,7 @@ def consolidate_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
 def write_consolidated(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
     """Consolidate, write the auctions table as parquet, and read it back."""
     path = path or fresh_path(spark, "auctions")
-    consolidate_extracts(spark, source_dir).write.mode("overwrite").parquet(path)
+    consolidate_extracts(spark, source_dir).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -36,6 +36,14 @@ def quarantine_bad_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.quarantine_bad_rows(multi_file_union(spark, source_dir))
 
 
+def write_quarantine(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Write breaching rows to ``quarantined`` and the others to ``clean`` in a new folder; return the first."""
+    folder = folder or fresh_path(spark, "validated")
+    clean = quality.split_quarantine(multi_file_union(spark, source_dir), f"{folder}/quarantined")
+    clean.write.parquet(f"{folder}/clean")
+    return spark.read.parquet(f"{folder}/quarantined")
+
+
 def csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Consolidated auctions written as headed CSV and read back with the schema."""
     return _csv_roundtrip(consolidate_extracts(spark, source_dir), fresh_path(spark, "auctions-csv"))
@@ -81,15 +89,17 @@ def filter_ranges(spark: SparkSession, source_dir: str, min_floor_price: float |
 def filter_records(spark: SparkSession, source_dir: str, n: int = 500,
                    min_floor_price: float | None = None, min_miles: float | None = None,
                    max_miles: float | None = None, drop: bool = True,
-                   write: bool = False) -> DataFrame:
-    """The filtering job over the consolidated auctions.
+                   folder: str | None = None) -> DataFrame:
+    """The filtering job over the consolidated auctions, which are written first and so computed once.
 
-    With ``write`` the filtered table is written under the work folder and
-    read back.
+    Writes ``auctions`` and, with ``drop``, ``missing_summary`` (missing
+    values before the drop) to a new folder and returns the auctions.
     """
-    out = fresh_path(spark, "filtered") if write else None
-    rows, _ = quality.filter_records(consolidate_extracts(spark, source_dir), n, min_floor_price,
-                                     min_miles, max_miles, drop, output_path=out)
+    folder = folder or fresh_path(spark, "filtered")
+    rows, summary = quality.filter_records(write_consolidated(spark, source_dir), n, min_floor_price,
+                                           min_miles, max_miles, drop, output_path=f"{folder}/auctions")
+    if summary is not None:
+        summary.write.parquet(f"{folder}/missing_summary")
     return rows
 
 
@@ -105,8 +115,7 @@ def row_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def filtered_features(spark: SparkSession, source_dir: str, n: int = 500) -> DataFrame:
     """create_features over filter_records (no bounds, rare-missing rows dropped)."""
-    rows, _ = quality.filter_records(consolidate_extracts(spark, source_dir), n)
-    return feat.create_features(rows)
+    return feat.create_features(filter_records(spark, source_dir, n))
 
 
 def calendar_features(spark: SparkSession, source_dir: str) -> DataFrame:

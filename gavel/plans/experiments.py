@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gavel.operators import encoding, inference, models, results
 from gavel.operators.models import Experiment
-from gavel.plans.auctions import consolidate_extracts, features, filtered_features
+from gavel.plans.auctions import consolidate_extracts, features, filter_records, filtered_features
 from gavel.plans.modelling import config_columns
 from gavel.schema import RESULTS_FIELDS
 from gavel.session import fresh_path, path_exists, work_dir
@@ -36,7 +36,7 @@ RESULTS_SCHEMA = T.StructType([T.StructField(n, t) for n, t in RESULTS_FIELDS])
 def design_table(spark: SparkSession, source_dir: str, n: int = 500) -> DataFrame:
     """Features over the filtered auctions, written once under the work folder and read back."""
     path = fresh_path(spark, "design")
-    filtered_features(spark, source_dir, n).write.mode("overwrite").parquet(path)
+    filtered_features(spark, source_dir, n).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -65,7 +65,7 @@ def run_and_record(spark: SparkSession, table: DataFrame, exp: Experiment,
     rows, scored, _ = models.run_experiment(table, exp)
     if predictions_path:
         cols = ["auction_id", "observed", "prediction"] + (["prob"] if exp.is_classifier else [])
-        scored.filter(F.col("train_test") == "test").select(*cols).write.mode("overwrite").parquet(predictions_path)
+        scored.filter(F.col("train_test") == "test").select(*cols).write.parquet(predictions_path)
     append_results(spark, rows)
     return rows
 
@@ -130,7 +130,7 @@ def experiment_grid(spark: SparkSession, source_dir: str, regressors: list[str]
         outputs = list(pool.map(lambda e: models.run_experiment(table, e)[0], runs))
     rows = [r for out in outputs for r in out]
     path = fresh_path(spark, "grid-results")
-    results_frame(spark, rows).coalesce(1).write.mode("overwrite").parquet(path)
+    results_frame(spark, rows).coalesce(1).write.parquet(path)
     table.unpersist()
     return spark.read.parquet(path).select(*GRID_COLUMNS)
 
@@ -167,8 +167,8 @@ def walk_forward(spark: SparkSession, source_dir: str, output_dir: str | None =
             return
         rows, scored, _ = models.run_experiment(table, exp)
         (scored.filter(F.col("train_test") == "test").select("auction_id", "observed", "prediction")
-         .write.mode("overwrite").parquet(f"{out}/predictions/experiment={exp.experiment}"))
-        results_frame(spark, rows).drop("experiment").coalesce(1).write.mode("overwrite").parquet(done)
+         .write.mode("append").parquet(f"{out}/predictions/experiment={exp.experiment}"))
+        results_frame(spark, rows).drop("experiment").coalesce(1).write.mode("append").parquet(done)
 
     with ThreadPoolExecutor(PARALLEL_FITS) as pool:
         list(pool.map(run, folds))
@@ -179,27 +179,27 @@ def walk_forward(spark: SparkSession, source_dir: str, output_dir: str | None =
 
 
 def model_roundtrip_score(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
-    """Fit the linear floor-price model, save it, load it back and score every design row."""
+    """Fit the linear floor-price model, save it, load it back, score every design row and write the scores."""
     table = design_table(spark, source_dir)
     exp = _grid_experiment(spark, source_dir, "auction_floor_price", "linear")
     fitted, _, _ = models.fit_experiment(table, exp)
     path = model_path or fresh_path(spark, "model-floor-linear")
-    fitted.write().overwrite().save(path)
+    fitted.save(path)
     loaded = PipelineModel.load(path)
     rows = models.complete_rows(table, exp.num, exp.dv).withColumn("train_test", models.split_column(exp))
     scored = models.score_rows(loaded, rows, exp.dv, False)
-    return scored.select("auction_id", F.col("train_test").alias("fold"), "observed", "prediction")
+    out = fresh_path(spark, "scored")
+    scored.select("auction_id", F.col("train_test").alias("fold"), "observed", "prediction").write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def legacy_training_metrics(spark: SparkSession, source_dir: str, dv: str = "auction_floor_price",
                             model: str = "linear", w: int = 55) -> DataFrame:
     """The older split-and-train job on the legacy model matrix: r2, mse, rmse per side."""
     from gavel.operators.features import create_features_legacy
-    from gavel.operators.quality import filter_records
 
     cols = config_columns(spark, source_dir, "legacy")
-    rows, _ = filter_records(consolidate_extracts(spark, source_dir))
-    table = create_features_legacy(rows)
+    table = create_features_legacy(consolidate_extracts(spark, source_dir))
     if dv == "auction_sale_amount":
         table = table.filter(F.col(models.SOLD) == 1)
     types = dict(table.dtypes)
@@ -208,20 +208,16 @@ def legacy_training_metrics(spark: SparkSession, source_dir: str, dv: str = "auc
     encoded = [c for c in cat if types[c] == "string" or c in encoding.LEGACY_DECLARED_CATEGORIES]
     passed = [c for c in cat if c not in encoded] + [c for c in cols.num_controls
                                                     if c not in excluded and c not in cat]
-    complete = inference.complete_design_rows(table, passed + [dv, "week_num"])
-    terms = inference.indicator_terms(complete, encoded)
-    wide = complete.select(
-        "week_num", F.col(dv).cast("double").alias("label"),
-        *[F.when(F.col(c) == F.lit(level), 1.0).otherwise(0.0).alias(f"__t{i}") for i, (_, c, level) in enumerate(terms)],
-        *[F.col(c).cast("double").alias(f"__n{i}") for i, c in enumerate(passed)])
-    from pyspark.ml.feature import VectorAssembler
-
-    inputs = [f"__t{i}" for i in range(len(terms))] + [f"__n{i}" for i in range(len(passed))]
-    data = (VectorAssembler(inputCols=inputs, outputCol="features").transform(wide)
+    path = fresh_path(spark, "legacy-design")
+    inference.complete_design_rows(table, passed + [dv, "week_num"]).select(
+        F.col(dv).cast("double").alias("label"), *dict.fromkeys(["week_num", *encoded, *passed])).write.parquet(path)
+    data = (encoding.sparse_matrix(spark.read.parquet(path), encoded, passed)
             .withColumn("train_test", F.when(F.col("week_num") <= w, "train").otherwise("test")))
     train = data.filter(F.col("train_test") == "train")
     st = train.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop("label").alias("sd")).first()
     est = models.make_estimator(model, models.TrainingStats(st["n"], st["sd"] or 0.0))
+    if est.hasParam("solver"):
+        est.setSolver("auto")  # normal equations, or gradients where there are too many columns for them
     fitted = est.fit(train)
     scored = fitted.transform(data).select("train_test", F.col("label").alias("observed"), "prediction")
     from gavel.operators.metrics import score_regression
@@ -244,7 +240,7 @@ def reference_levels(rows: DataFrame, cat: list[str]) -> list[str]:
 
 def _table_design(spark, source_dir, dv, sold_only=False):
     cols = config_columns(spark, source_dir, "regression_table")
-    rows, _ = filtered_rows(spark, source_dir)
+    rows = filtered_rows(spark, source_dir)
     table = features_of(rows)
     if sold_only:
         table = table.filter(F.col(models.SOLD) == 1)
@@ -253,9 +249,7 @@ def _table_design(spark, source_dir, dv, sold_only=False):
 
 
 def filtered_rows(spark, source_dir):
-    from gavel.operators.quality import filter_records
-
-    return filter_records(consolidate_extracts(spark, source_dir))
+    return filter_records(spark, source_dir)
 
 
 def features_of(rows):

@@ -148,9 +148,9 @@ def feature_table_job(spark: SparkSession, source_dir: str, n: int = 500,
     """
     out = output_dir or fresh_path(spark, "feature-table")
     cols = config_columns(spark, source_dir, "grid", check=True)
-    consolidate_extracts(spark, source_dir).write.mode("overwrite").parquet(f"{out}/auctions")
+    consolidate_extracts(spark, source_dir).write.parquet(f"{out}/auctions")
     auctions = spark.read.parquet(f"{out}/auctions")
     filtered, _ = quality.filter_records(auctions, n, output_path=f"{out}/filtered")
     table = feat.create_features(filtered).select(*cols.all)
-    table.write.mode("overwrite").parquet(f"{out}/features")
+    table.write.parquet(f"{out}/features")
     return spark.read.parquet(f"{out}/features")

@@ -32,13 +32,16 @@ def work_dir(spark: SparkSession) -> str:
     """Shared folder for written tables, checkpoints and saved models.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``; every
-    executor must be able to read it.  Only when the setting is absent (a
-    local session, as in tests) is a fresh local folder created and set.
+    executor must be able to read it, so a cluster without it is an error.
+    Only a local session without the setting, as in tests, gets a fresh
+    local folder.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="gavel-")
         spark.conf.set("spark.checkpoint.dir", current)
         spark.sparkContext.setCheckpointDir(current)

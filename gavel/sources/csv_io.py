@@ -36,7 +36,7 @@ CSV_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of headed CSV files, replacing what is there."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("quoteAll", "false").option("emptyValue", '""').csv(path)
+    df.write.options(**CSV_OPTIONS).option("quoteAll", "false").option("emptyValue", '""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType = AUCTION_SCHEMA) -> DataFrame:

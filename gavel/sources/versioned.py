@@ -1,23 +1,29 @@
 """Versioned parquet tables with a commit log, for upserts that are safe to rerun.
 
-A table lives under one root folder.  Each commit writes a complete new
-version (one or more named parts) to its own folder, then appends one row to
-the log naming the version and the batch it applied.  Readers take the
-newest logged version, so a crash between the two steps leaves the previous
-version current and the batch unapplied; rerunning a logged batch is
-skipped.  The log holds one row per commit and is the only thing collected.
+A table lives under one root folder.  Each commit writes its named parts to a
+folder of its own, then appends the batches it applied to the log.  Only logged
+folders are read, so after a crash between the two steps the batch counts as
+unapplied and a rerun writes it anew; a logged batch is skipped.
+
+A part is either written whole by each commit (:meth:`VersionedTable.read`) or
+holds just the rows that changed (:meth:`VersionedTable.change`), of which
+:meth:`VersionedTable.latest` picks the newest per key.  Every COMPACT_EVERY-th
+commit writes such a part whole, so a reader needs few folders.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gavel.session import path_exists
 
-LOG_SCHEMA = "version INT, batch STRING, committed_at TIMESTAMP_NTZ"
+LOG_SCHEMA = "version INT, folder STRING, batch STRING, committed_at TIMESTAMP_NTZ"
+COMPACT_EVERY = 16
 
 
 class VersionedTable:
@@ -30,6 +36,7 @@ class VersionedTable:
         self._entries: list | None = None
 
     def _log(self) -> list:
+        """One row per applied batch: the only thing collected."""
         if self._entries is None:
             if path_exists(self.spark, self.log_path):
                 self._entries = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
@@ -45,36 +52,56 @@ class VersionedTable:
         """Batches already committed."""
         return {r.batch for r in self._log()}
 
+    def _part(self, version: int, part: str) -> DataFrame:
+        folder = next(r.folder for r in self._log() if r.version == version)
+        return self.spark.read.parquet(f"{self.root}/{folder}/{part}")
+
     def read(self, part: str = "data") -> DataFrame | None:
-        """The newest committed version of ``part``, or None before the first commit."""
-        v = self.version()
-        return self.spark.read.parquet(f"{self.root}/v{v:06d}/{part}") if v else None
+        """``part`` as the newest commit wrote it, or None before the first commit."""
+        return self._part(self.version(), part) if self.version() else None
+
+    def latest(self, key: list[str], version: str, part: str = "data") -> DataFrame | None:
+        """The newest row per ``key`` of a part that is committed as changes, or None before the first commit."""
+        newest = self.version()
+        if not newest:
+            return None
+        first = max(newest - newest % COMPACT_EVERY, 1)
+        changes = [self._part(v, part).withColumn("_commit", F.lit(v)) for v in range(first, newest + 1)]
+        return _newest(reduce(DataFrame.unionByName, changes), key, version).drop("_commit")
+
+    def change(self, rows: DataFrame, key: list[str], version: str, part: str = "data") -> DataFrame:
+        """What the next commit is to write for upserted ``rows``: just these, or now and then the whole part."""
+        if (self.version() + 1) % COMPACT_EVERY:
+            return upsert_latest(None, rows, key, version)
+        return upsert_latest(self.latest(key, version, part), rows, key, version)
 
     def commit(self, parts: dict[str, DataFrame], batch: str | list[str]) -> int:
         """Write all parts as the next version, then log it as applying ``batch`` (one or several)."""
         v = self.version() + 1
+        folder = f"v{v:06d}-{uuid.uuid4().hex[:8]}"
         for name, df in parts.items():
-            df.write.mode("overwrite").parquet(f"{self.root}/v{v:06d}/{name}")
+            df.write.parquet(f"{self.root}/{folder}/{name}")
         now = datetime.now()
         batches = [batch] if isinstance(batch, str) else list(batch)
-        entry = self.spark.createDataFrame([(v, b, now) for b in batches], LOG_SCHEMA)
+        entry = self.spark.createDataFrame([(v, folder, b, now) for b in batches], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         self._entries = None
         return v
 
 
+def _newest(rows: DataFrame, key: list[str], version: str) -> DataFrame:
+    """One row per key: the greatest ``version``, of equal ones the last commit."""
+    order = Window.partitionBy(*key).orderBy(F.col(version).desc_nulls_last(), F.col("_commit").desc())
+    return rows.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") == 1).drop("_rank")
+
+
 def upsert_latest(current: DataFrame | None, updates: DataFrame, key: list[str], version: str) -> DataFrame:
     """Rows of ``current`` replaced by ``updates`` per key when the update's version is equal or later.
 
     New keys are inserted; an update older than the stored row is ignored.
     Implemented as one ranking over the union, partitioned by the key.
     """
-    from pyspark.sql import Window
-
-    cols = updates.columns
-    staged = updates.select(*cols, F.lit(1).alias("_incoming"))
+    staged = updates.withColumn("_commit", F.lit(1))
     if current is not None:
-        staged = current.select(*cols, F.lit(0).alias("_incoming")).unionByName(staged)
-    w = Window.partitionBy(*key).orderBy(F.col(version).desc_nulls_last(), F.col("_incoming").desc())
-    return (staged.withColumn("_rank", F.row_number().over(w))
-            .filter(F.col("_rank") == 1).select(*cols))
+        staged = staged.unionByName(current.withColumn("_commit", F.lit(0)))
+    return _newest(staged, key, version).drop("_commit")

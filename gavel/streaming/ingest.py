@@ -25,20 +25,21 @@ from gavel.sources import extracts
 from gavel.sources.versioned import VersionedTable, upsert_latest
 
 DEFAULT_ORIGIN = datetime(2021, 1, 1)
+AUCTION_VERSION = (["auction_id"], "extracted_at")
 
 
 def extract_streams(spark: SparkSession, folder: str, layouts: list[tuple[str, StructType]],
-                    files_per_trigger: int = 1) -> DataFrame:
-    """Files in ``folder`` matching each (glob pattern, schema) layout, as one typed stream.
+                    files_per_trigger: int = 100) -> DataFrame:
+    """Tables in ``folder`` matching each (glob pattern, schema) layout, as one typed stream.
 
-    New files matching a pattern are picked up as they land,
+    A match is a file or a folder of part files.  New files are picked up as they land,
     ``files_per_trigger`` at a time; the schemas are declared, so a layout
     with no file yet is simply empty.
     """
     streams = []
     for pattern, schema in layouts:
-        streams.append(spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-                       .option("maxFilesPerTrigger", files_per_trigger).parquet(folder))
+        streams.append(spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+                       .parquet(f"{folder}/{pattern}"))
     return extracts.union_extracts(streams)
 
 
@@ -57,16 +58,16 @@ def ingest_latest(spark: SparkSession, folder: str, layouts: list[tuple[str, Str
         tag = f"batch-{batch_id}"
         if tag in sink.applied():
             return
-        merged = upsert_latest(sink.read("data"), extracts.latest_version(batch), ["auction_id"], "extracted_at")
-        sink.commit({"data": merged}, tag)
+        sink.commit({"data": sink.change(batch, *AUCTION_VERSION)}, tag)
 
     _run(extract_streams(spark, folder, layouts), apply, checkpoint)
-    return sink.read("data")
+    stored = sink.latest(*AUCTION_VERSION)
+    return stored if stored is not None else extracts.empty_auctions(spark)
 
 
 def _with_hour(df: DataFrame, origin: datetime) -> DataFrame:
     return df.withColumn("hours_since_start",
-                         floor_units_between(F.lit(origin).cast("timestamp_ntz"), F.col("auction_end_time"), 3600))
+                         floor_units_between(F.lit(str(origin)).cast("timestamp_ntz"), F.col("auction_end_time"), 3600))
 
 
 def _rollup_input(latest: DataFrame, origin: datetime) -> DataFrame:
@@ -95,8 +96,8 @@ def rollup_latest(spark: SparkSession, folder: str, layouts: list[tuple[str, Str
         if tag in sink.applied():
             return
         incoming = extracts.latest_version(batch)
-        current = sink.read("auctions")
-        merged = upsert_latest(current, incoming, ["auction_id"], "extracted_at").cache()
+        current = sink.latest(*AUCTION_VERSION, part="auctions")
+        merged = upsert_latest(current, incoming, *AUCTION_VERSION)
         touched = _with_hour(incoming, origin).select("auction_id", "hours_since_start")
         if current is not None:
             old = _with_hour(current, origin).join(incoming.select("auction_id"), "auction_id", "left_semi")
@@ -106,8 +107,8 @@ def rollup_latest(spark: SparkSession, folder: str, layouts: list[tuple[str, Str
         previous = sink.read("rollup")
         rollup = fresh if previous is None else previous.join(hours, "hours_since_start", "left_anti") \
             .unionByName(fresh)
-        sink.commit({"auctions": merged, "rollup": rollup}, tag)
-        merged.unpersist()
+        sink.commit({"auctions": sink.change(incoming, *AUCTION_VERSION, part="auctions"), "rollup": rollup}, tag)
 
     _run(extract_streams(spark, folder, layouts), apply, checkpoint)
-    return sink.read("rollup")
+    stored = sink.read("rollup")
+    return stored if stored is not None else hourly_rollup(_rollup_input(extracts.empty_auctions(spark), origin))
