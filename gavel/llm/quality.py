@@ -24,6 +24,8 @@ SYMBOLS = 0x110000                # a text can hold no other characters than the
 CHARS_AT_ONCE = 500_000
 SHARD_GRAMS = 25_000              # n-grams of the model in a shard, about
 QUANTILE = 0.999
+BROADCAST_GRAMS = 1_000_000       # a larger model is joined by shuffle
+BROADCAST_IDS = 1_000_000         # so are more trusted ids
 
 
 def _symbols(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -176,7 +178,8 @@ def perplexity(documents: DataFrame, model: DataFrame) -> DataFrame:
     Rows that share an id (also a null id) are scored together, under their
     first language by name.  A null text counts as empty: its end alone is scored.
     """
-    shards = 2 * (model.count() // (2 * SHARD_GRAMS)) + 1  # odd: then all symbols of an n-gram matter
+    size = model.count()
+    shards = 2 * (size // (2 * SHARD_GRAMS)) + 1  # odd: then all symbols of an n-gram matter
     unknown = model.where("gram = 0").first()["value"]
     values = (model.where("gram != 0").groupBy((F.col("gram") % shards).cast("int").alias("shard"))
               .agg(F.sort_array(F.collect_list(F.struct("gram", "value"))).alias("m"))
@@ -184,25 +187,30 @@ def perplexity(documents: DataFrame, model: DataFrame) -> DataFrame:
     counts = documents.select(F.col("doc_id").cast("string"), "text", "lang").mapInPandas(
         _counted(shards), "shard int, doc_ids array<string>, langs array<string>, size long, grams binary, owners binary, "
                           "counts binary")
-    return (counts.join(written(values, "shards"), "shard", "left")
+    values = written(values, "shards")
+    return (counts.join(F.broadcast(values) if size <= BROADCAST_GRAMS else values, "shard", "left")
             .mapInPandas(_summed(unknown), "doc_id string, lang string, likelihood double, symbols long")
             .groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min("lang").alias("lang"),
                                    F.exp(-F.sum("likelihood") / F.sum("symbols")).alias("perplexity")))
 
 
-def quality(documents: DataFrame, trusted: Column, held_out: Column) -> DataFrame:
+def quality(documents: DataFrame, trusted: DataFrame, held_out: Column) -> DataFrame:
     """Perplexity of all ``documents`` (doc_id, text, lang) and whether to keep them.
 
-    ``trusted`` marks the rows whose text is known to be good.  Those that
-    ``held_out`` marks set the limits, the others train the model.  Returns
+    ``trusted`` has the doc_id of texts known to be good.  Those that the
+    condition ``held_out`` holds for set the limits, the others train the model.  Returns
     doc_id, lang, perplexity, threshold (QUANTILE of the held-out trusted texts
     of the language; of all languages where it has none) and kept.  Without
     held-out trusted texts all documents are kept.  An empty
     or null text has the perplexity of a text's end, which is high.
     """
-    model = train(documents.where(trusted & ~held_out))
+    trusted = written(trusted.select("doc_id").distinct(), "trusted")
+    teachers = trusted.where(~held_out)
+    if teachers.count() <= BROADCAST_IDS:
+        teachers = F.broadcast(teachers)
+    model = train(documents.join(teachers, "doc_id", "left_semi"))
     scores = written(perplexity(documents, model), "perplexity")
-    judged = scores.join(documents.where(trusted & held_out).select("doc_id").distinct(), "doc_id", "left_semi")
+    judged = scores.join(trusted.where(held_out), "doc_id", "left_semi")
     limit = F.percentile("perplexity", F.lit(QUANTILE))
     limits = judged.where("lang is not null").groupBy("lang").agg(limit.alias("own"))
     overall = judged.agg(limit).first()[0]

@@ -28,9 +28,8 @@ def _listed(spans: Column) -> Column:
 
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document under a model of the documents labelled good, and whether it is kept."""
-    good = _read(spark, folder, "labels").where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True))
-    documents = _read(spark, folder, "documents").select("doc_id", "text", "lang").join(good, "doc_id", "left")
-    return quality.quality(documents, F.coalesce("good", F.lit(False)), in_fold("doc_id", 5, 0))
+    good = _read(spark, folder, "labels").where("quality = 1").select("doc_id")
+    return quality.quality(_read(spark, folder, "documents").select("doc_id", "text", "lang"), good, in_fold("doc_id", 5, 0))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +37,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = _read(spark, folder, "documents").select("doc_id", "text")
     labels = _read(spark, folder, "labels").where("toxic is not null").select("doc_id", "toxic").distinct()
     held_out = in_fold("doc_id", 5, 0)
-    model = toxicity.train_on_sample(documents.where(~held_out).join(labels, "doc_id"))
+    model = toxicity.train_on_sample(documents, labels.where(~held_out))
     return (documents.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 

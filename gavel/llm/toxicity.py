@@ -145,25 +145,29 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 7) -> ToxicityModel:
     return ToxicityModel(gram_scores, float(bias[0]))
 
 
-def train_on_sample(labelled: DataFrame) -> ToxicityModel:
-    """Train on at most SAMPLE rows of ``labelled`` (doc_id, text, toxic), half of each label.
+def train_on_sample(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Train on at most SAMPLE of ``documents`` (doc_id, text) with ``labels`` (doc_id, toxic), half of each label.
 
-    Rows are taken in order of a hash of the id, so the sample is repeatable,
-    until SAMPLE_CHARS characters are together.
+    Labels are taken in order of a hash of the id, so the sample is repeatable,
+    and their texts until SAMPLE_CHARS characters are together.
     """
+    place = F.xxhash64("doc_id").alias("place")
+    chosen = [labels.where(F.col("toxic") == label).select("doc_id", "toxic", place).orderBy("place").limit(SAMPLE // 2)
+              for label in (0, 1)]
+    labelled = documents.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")  # SAMPLE rows at most
     size = F.length("text")
-    texts, labels = [], []
+    texts, marks = [], []
     for label in (0, 1):
         rows = (labelled.where((F.col("toxic") == label) & (size > 0) & (size < SAMPLE_CHARS // 100))
-                .select("text", F.xxhash64("doc_id").alias("place")).orderBy("place", "text").limit(SAMPLE // 2))
+                .select("text", "place").orderBy("place", "text").limit(SAMPLE // 2))
         left = SAMPLE_CHARS // 2
         for row in rows.toLocalIterator():
             left -= len(row["text"])
             if left < 0:
                 break
             texts.append(row["text"])
-            labels.append(label)
-    return train(texts, np.array(labels))
+            marks.append(label)
+    return train(texts, np.array(marks))
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:

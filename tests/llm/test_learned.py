@@ -92,6 +92,6 @@ def test_perplexity_equals_the_definition(spark, monkeypatch):
 
 def test_quality_of_odd_rows(spark):
     frame = spark.createDataFrame([(*r, None) for r in ODD], "doc_id long, text string, lang string").withColumn("kept", F.lit(1))
-    nothing = F.lit(False)
-    assert all(r["kept"] for r in quality.quality(frame, nothing, nothing).collect())
-    assert quality.quality(frame.limit(0), nothing, nothing).collect() == []
+    nothing = frame.limit(0)
+    assert all(r["kept"] for r in quality.quality(frame, nothing, F.lit(False)).collect())
+    assert quality.quality(nothing, nothing, F.lit(False)).collect() == []
