@@ -100,6 +100,7 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 7) -> ToxicityModel:
         return ToxicityModel(np.zeros(BUCKETS), 3.0 if len(labels) and labels.min() == 1 else -3.0)
     numbers: dict[str, int] = {}
     docs = [np.array([numbers.setdefault(w, len(numbers)) for w in tokens[i]]) for i in used]
+    del tokens  # the largest thing in memory
     owner, bucket = word_grams(list(numbers))
     grams = np.bincount(owner, minlength=len(numbers))
     texts_with = _texts_with(docs, owner, bucket)
