@@ -11,10 +11,10 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 VOCABULARY = "word_bpe_49k.json"
-KNOWN_CHUNKS = 400_000  # most chunks whose ids a worker remembers
+KNOWN_CHUNKS = 250_000  # most chunks whose ids a worker remembers
 MARK = "\x00"           # encoded between chunks to find their ends again
 AT_ONCE = 200
-BYTES_AT_ONCE = 8_000_000
+BYTES_AT_ONCE = 3_000_000
 # The vocabulary splits here anyway; a space more makes for fewer different chunks.  No | as in <|endoftext|>.
 WORD_END = r"([\p{Ll}\p{Lo}\pN])([!-/:-@\[-`{}~])"
 
