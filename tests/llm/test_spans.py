@@ -84,3 +84,17 @@ def test_contexts_of_known_values_find_unknown_ones(spark):
     cards = [(i, f"paid by card {n}") for i, n in enumerate(str(4111111111110000 + j) for j in range(400))]
     got = pii.find_personal_data(spark.createDataFrame(cards, "doc_id long, text string")).collect()
     assert sum(len(r["spans"]) for r in got) == 40 and not any(r["learned"] for r in got)
+
+
+def test_contexts_of_known_values_find_values_of_other_shapes(spark):
+    # All values are made up for the test.
+    new = ["555-123-{0}", "{0}-45-6789 x{0}", "DE89 3704 0044 0532 0130 {0}", "Anna Schmidt{1}", "key_{1}-" + "z" * 70]
+    values = [f"+49 30 123{i}" for i in range(1000, 1200)] + [
+        v.format(1000 + i, "abcdefgh"[i]) for v in new for i in range(8)]
+    rows = [(i, f"reach me by phone: {v} {w}") for i, (v, w) in enumerate(zip(values, "abcdefghijklmnopqrst" * 12))]
+    rows += [(1000 + i, f"it was built in {1900 + i} and sold on 2024-05-{10 + i} to New York{c}") for i, c in enumerate("abcdefgh")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in pii.masked(frame).collect()}
+    assert all(got[i].startswith("reach me by phone: <learned>") for i in range(200, 240))
+    assert not any(v.split()[-1] in got[200 + i] for i, v in enumerate(values[200:]))
+    assert all(got[k] == text for k, text in rows if k >= 1000)
