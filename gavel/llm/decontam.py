@@ -3,7 +3,8 @@
 Numbers, names and units of a text are replaced by typed placeholders, so a
 benchmark question with other values in it keeps its template.  Windows of
 template words are joined by hash; where enough windows of a document and an
-item line up, the values behind the placeholders must correspond one to one.
+item line up, the document holds the item if a long run of the words is the same, or
+if most values behind the placeholders correspond.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from gavel.llm.tables import written
 WINDOW = 8          # template words of a window, a power of two
 PLAIN = 4           # of these, as many at least are ordinary words
 LEAST_WINDOWS = 3   # that line up, or all of a shorter item
+CONSISTENT = 0.6    # least share of the placeholders whose values correspond
 BROADCAST_WINDOWS = 200_000  # more benchmark windows are joined by shuffle
 
 UNITS = ("mm|cm|km|kg|mg|ml|lb|lbs|oz|ft|mph|kmh|hz|kb|mb|gb|inches|inch|feet|foot|yards|yard|miles|mile|meters|meter|"
@@ -63,14 +65,42 @@ def _windows(table: DataFrame, key: str, place: str) -> DataFrame:
     return hashes.select(key, F.posexplode(F.coalesce("hashes", F.array().cast("array<long>"))).alias(place, "window"))
 
 
+def _consistent(pairs: Column) -> Column:
+    """How many of ``pairs`` (a, b) have the b that is most frequent with their a."""
+    start = F.struct(F.lit(None).cast("string").alias("a"), F.lit(None).cast("string").alias("b"),
+                     F.lit(0).alias("run"), F.lit(0).alias("best"), F.lit(0).alias("total"))
+
+    def add(so_far: Column, pair: Column) -> Column:
+        same = so_far["a"].eqNullSafe(pair["a"])
+        run = F.when(same & so_far["b"].eqNullSafe(pair["b"]), so_far["run"] + 1).otherwise(F.lit(1))
+        before = F.when(same, so_far["best"]).otherwise(F.lit(0))
+        best = F.greatest(before, run)
+        return F.struct(pair["a"].alias("a"), pair["b"].alias("b"), run.alias("run"), best.alias("best"),
+                        (so_far["total"] + best - before).alias("total"))
+
+    return F.aggregate(F.array_sort(pairs), start, add, lambda found: found["total"])
+
+
+def _longest_run(flags: Column) -> Column:
+    """Length of the longest run of true values."""
+    start = F.struct(F.lit(0).alias("run"), F.lit(0).alias("best"))
+
+    def add(so_far: Column, flag: Column) -> Column:
+        run = F.when(flag, so_far["run"] + 1).otherwise(F.lit(0))
+        return F.struct(run.alias("run"), F.greatest(so_far["best"], run).alias("best"))
+
+    return F.aggregate(flags, start, add, lambda found: found["best"])
+
+
 def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items found in ``documents`` (doc_id, text).
 
     ``benchmark`` has item_id and text.  Returns doc_id, item_id, windows (how
     many line up) and item_windows, one row per document and item.  An item is
     found if LEAST_WINDOWS of its windows (all, if it has fewer) follow each
-    other as in the item and the values behind the placeholders correspond one
-    to one.  Windows of mostly placeholders do not count.  Items and texts of
+    other as in the item and either as many words in a row are the same, or at
+    least CONSISTENT of the placeholders have values that correspond: each value
+    of one text mostly has the same counterpart in the other.  Windows of mostly placeholders do not count.  Items and texts of
     fewer than WINDOW words, null texts and rows without an id are not found;
     repeated rows count once; other columns are ignored.
     """
@@ -100,12 +130,18 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     slots = F.filter(F.arrays_zip(
         stretch("item_template", F.col("first")).alias("type"), stretch("item_words", F.col("first")).alias("item_value"),
         stretch("words", F.col("first") + F.col("shift")).alias("value")), lambda x: is_slot(x["type"]))
-    pairs = F.array_distinct(F.transform(slots, lambda x: F.struct(
-        bare(x["item_value"]).alias("item_value"), bare(x["value"]).alias("value"))))
+
+    def paired(a: str, b: str) -> Column:
+        return F.transform("slots", lambda x: F.struct(x[a].alias("a"), x[b].alias("b")))
+
+    same = F.zip_with(stretch("item_words", F.col("first")), stretch("words", F.col("first") + F.col("shift")),
+                      lambda a, b: a.eqNullSafe(b))
     return (documents.join(aligned, "doc_id").withColumn("words", words_of(F.col("text"))).drop("text")
             .join(benchmark.drop("text"), "item_id")
-            .withColumn("pairs", pairs)
-            .where((F.size(F.array_distinct("pairs.item_value")) == F.size("pairs"))
-                   & (F.size(F.array_distinct("pairs.value")) == F.size("pairs")))
+            .withColumn("slots", F.transform(slots, lambda x: F.struct(
+                bare(x["item_value"]).alias("item_value"), bare(x["value"]).alias("value"))))
+            .where((_longest_run(same) >= WINDOW + LEAST_WINDOWS - 1)
+                   | (F.greatest(_consistent(paired("item_value", "value")), _consistent(paired("value", "item_value")))
+                      >= CONSISTENT * F.size("slots")))
             .groupBy("doc_id", "item_id")
             .agg(F.max("windows").alias("windows"), F.max("item_windows").alias("item_windows")))

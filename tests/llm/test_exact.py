@@ -53,7 +53,8 @@ ITEM = "A farmer named Alice has 12 sheep and buys 30 more sheep from Alice in s
 @pytest.mark.parametrize(("text", "leaked"), [
     (f"Intro words first. {ITEM} And more.", True),
     (ITEM.replace("12", "17").replace("30", "5").replace("Alice", "Bob"), True),
-    (ITEM.replace("Alice has", "Bob has"), False),  # Alice would be both Bob and Alice
+    (ITEM.replace("Alice has", "Bob has"), True),  # a copy but for one mention
+    (ITEM.replace("12", "20").replace("30", "20").replace("42", "40"), True),  # different numbers become equal
     ("A farmer has sheep and will buy more of them when spring has come to the valley again", False), ("", False), (None, False)])
 def test_questions_with_other_values_are_found(spark, text, leaked):
     documents = spark.createDataFrame([(1, text, 0), (1, text, 0), (None, text, 0)], "doc_id long, text string, words int")
@@ -61,6 +62,14 @@ def test_questions_with_other_values_are_found(spark, text, leaked):
     assert [r["item_id"] for r in decontam.leaked_items(documents, items).collect()] == [7] * leaked
 
 
+def test_values_that_do_not_correspond_are_another_question(spark):
+    text = "the dog of {} met the cat of {} and then the dog of {} saw the cat of {} again"
+    names = [("Ann", "Bob", "Ann", "Bob"), ("Eva", "Tom", "Eva", "Tom"), ("Eva", "Tom", "Tom", "Eva"), ("Eva", "Eva", "Eva", "Eva")]
+    documents = spark.createDataFrame([(i, text.format(*n)) for i, n in enumerate(names)], "doc_id long, text string")
+    found = decontam.leaked_items(documents, documents.where("doc_id = 0").withColumnRenamed("doc_id", "item_id")).collect()
+    assert sorted(r["doc_id"] for r in found) == [0, 1, 3]
+
+
 def test_top_k_equals_all_scores(spark, monkeypatch):
     monkeypatch.setattr(topk, "BLOCK", 16)
     monkeypatch.setattr(topk, "BINS", 8)
