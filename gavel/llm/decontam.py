@@ -4,7 +4,8 @@ Numbers, names and units of a text are replaced by typed placeholders, so a
 benchmark question with other values in it keeps its template.  Windows of
 template words are joined by hash; where enough windows of a document and an
 item line up, the document holds the item if a long run of the words is the same, or
-if most values behind the placeholders correspond.
+if most values behind the placeholders correspond.  Items too short for this, or
+mostly placeholders, are found by all their words.
 """
 
 from __future__ import annotations
@@ -92,6 +93,35 @@ def _longest_run(flags: Column) -> Column:
     return F.aggregate(flags, start, add, lambda found: found["best"])
 
 
+def _whole_items(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """(doc_id, item_id) where all words of an item (item_id, text) follow each other in a document.
+
+    Case and punctuation at the ends of words do not matter.  Items of WINDOW
+    words or more are found by all their windows, shorter ones by one of their length.
+    """
+    def words(text: Column) -> Column:
+        return words_of(F.regexp_replace(F.lower(text), r"""(?<![^\x20\x09-\x0D])["'(\[]++|[.,;:!?"')\]]++(?![^\x20\x09-\x0D])""", ""))
+
+    def windows(table: DataFrame, key: str, place: str, length: Column) -> DataFrame:
+        hashes = F.transform(F.sequence(F.lit(1), F.size("words") - length + 1),
+                             lambda i: F.xxhash64(length, F.slice("words", i, length)))
+        return table.where(F.size("words") >= length).select(key, F.posexplode(hashes).alias(place, "window"))
+
+    items = items.select(F.struct("item_id", F.xxhash64("text").alias("text")).alias("item"), words(F.col("text")).alias("words")).where(F.size("words") > 0) \
+        .withColumn("length", F.least(F.size("words"), F.lit(WINDOW)))
+    lengths = [r["length"] for r in items.select("length").distinct().collect()]
+    if not lengths:
+        return documents.select("doc_id").limit(0).crossJoin(items.select("item.item_id"))
+    parts = written(windows(items, "item", "item_place", F.col("length")), "whole_items")
+    needed = parts.groupBy("item").agg(F.count("*").alias("needed"))
+    split = documents.select("doc_id", words(F.col("text")).alias("words"))
+    found = windows(split.withColumn("length", F.explode(F.array(*map(F.lit, sorted(lengths))))), "doc_id", "place", F.col("length"))
+    return (found.join(F.broadcast(parts) if parts.count() <= BROADCAST_WINDOWS else parts, "window")
+            .groupBy("doc_id", "item", (F.col("place") - F.col("item_place")).alias("shift"))
+            .agg(F.countDistinct("item_place").alias("windows")).join(needed, "item")
+            .where("windows = needed").select("doc_id", "item.item_id").distinct())
+
+
 def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items found in ``documents`` (doc_id, text).
 
@@ -100,9 +130,12 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     found if LEAST_WINDOWS of its windows (all, if it has fewer) follow each
     other as in the item and either as many words in a row are the same, or at
     least CONSISTENT of the placeholders have values that correspond: each value
-    of one text mostly has the same counterpart in the other.  Windows of mostly placeholders do not count.  Items and texts of
-    fewer than WINDOW words, null texts and rows without an id are not found;
-    repeated rows count once; other columns are ignored.
+    of one text mostly has the same counterpart in the other.  Windows of mostly
+    placeholders do not count.  An item with at most LEAST_WINDOWS windows that
+    count is also found where all its words stand in a row, an item of a single
+    word wherever that word stands; then windows equals item_windows.  Null
+    texts, texts without words and rows without an id are not found; repeated
+    rows count once; other columns are ignored.
     """
     documents = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
     benchmark = (benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
@@ -111,6 +144,14 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     plain = F.filter(F.slice("item_template", F.col("item_place") + 1, WINDOW), lambda w: ~is_slot(w))
     items = (_windows(benchmark, "item_id", "item_place").join(benchmark.select("item_id", "item_template"), "item_id")
              .where(F.size(plain) >= PLAIN).select("item_id", "item_place", "window").distinct())
+    items = written(items, "items")
+    usable = written(benchmark.select("item_id").distinct().join(
+        items.groupBy("item_id").agg(F.countDistinct("item_place").alias("item_windows")), "item_id", "left")
+        .fillna(0, ["item_windows"]), "usable")
+    few = usable.where(F.col("item_windows") <= LEAST_WINDOWS)
+    whole = (_whole_items(documents, benchmark.join(few, "item_id")).join(usable, "item_id")
+             .withColumn("item_windows", F.greatest("item_windows", F.lit(1)))
+             .select("doc_id", "item_id", "item_windows", F.col("item_windows").alias("windows")))
     if items.count() <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
     shifted = (_windows(documents, "doc_id", "place").join(items, "window")
@@ -118,7 +159,7 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                .agg(F.countDistinct("item_place").alias("windows"), F.min("item_place").alias("first"),
                     (F.max("item_place") - F.min("item_place") + WINDOW).alias("length")))
     # Written, so that a small result is known to be small and whole documents need no shuffle to join it.
-    aligned = written(shifted.join(benchmark.select("item_id", (F.size("item_words") - WINDOW + 1).alias("item_windows")), "item_id")
+    aligned = written(shifted.join(usable, "item_id")
                       .where(F.col("windows") >= F.least(F.lit(LEAST_WINDOWS), "item_windows")).distinct(), "aligned")
 
     def stretch(words: str, start: Column) -> Column:
@@ -143,5 +184,6 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             .where((_longest_run(same) >= WINDOW + LEAST_WINDOWS - 1)
                    | (F.greatest(_consistent(paired("item_value", "value")), _consistent(paired("value", "item_value")))
                       >= CONSISTENT * F.size("slots")))
+            .select("doc_id", "item_id", "item_windows", "windows").union(whole)
             .groupBy("doc_id", "item_id")
             .agg(F.max("windows").alias("windows"), F.max("item_windows").alias("item_windows")))

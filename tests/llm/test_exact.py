@@ -70,6 +70,15 @@ def test_values_that_do_not_correspond_are_another_question(spark):
     assert sorted(r["doc_id"] for r in found) == [0, 1, 3]
 
 
+def test_short_items_and_items_of_many_numbers_are_found(spark):
+    items = ["Who wrote the novel War and Peace?", "Add 12, 7, 45, 9 and 3 to 8.", "Is 7 prime?", "Add 1, 2, 3, 4, 5, 6, 7, 8, 9 and 10 up."]
+    rows = [(i, f"Some words before. {t} Some words after.") for i, t in enumerate(items)]
+    rows += [(10, "Who wrote the novel War and"), (11, "Add 12, 7, 45, 9 and 3 to 9."), (12, "")]
+    found = decontam.leaked_items(spark.createDataFrame(rows, "doc_id long, text string"),
+                                  spark.createDataFrame([*enumerate(items), (8, ""), (9, None)], "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(i, i) for i in range(4)]
+
+
 def test_top_k_equals_all_scores(spark, monkeypatch):
     monkeypatch.setattr(topk, "BLOCK", 16)
     monkeypatch.setattr(topk, "BINS", 8)
