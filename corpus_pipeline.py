@@ -6,6 +6,8 @@ written to the shared work folder.  The last stage packs them into sequences.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +15,27 @@ from gavel.llm import decontam, langid, neardup, packing, pii
 from gavel.llm.tables import written
 
 LEAST_COSINE = 0.1  # three times what a text unlike every language gets by chance; short texts get little more
+MANY_WORDS = 32     # different words from which on a text of a known language is clearly like it
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the corpus's languages; texts without letters and of unknown languages go."""
+    """Documents in one of the corpus's languages; texts without letters and of unknown languages go.
+
+    A text of many different words must reach half the cosine that is usual for
+    labelled documents of about as many.  The cosine of fewer words depends too
+    much on which they are: those texts need only LEAST_COSINE.
+    """
     found = langid.language_of(F.col("text"), langid.language_prototypes(docs))
-    return docs.where(found["score"] >= LEAST_COSINE)
+    words = F.size(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")))
+    scored = written(docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), found.alias("found"),
+                                 F.floor(F.log2(words)).cast("int").alias("size")), "languages")
+    usual = (scored.where((F.col("row.lang") == F.col("found.lang")) & (F.col("size") >= int(math.log2(MANY_WORDS))))
+             .groupBy("size").agg(F.percentile_approx("found.score", 0.5).alias("usual")))
+    usual = written(usual, "usual")
+    lowest = usual.agg(F.min("usual")).first()[0] or 0.0  # for sizes that no labelled document has
+    least = F.when(F.col("size") < int(math.log2(MANY_WORDS)), LEAST_COSINE) \
+        .otherwise(F.greatest(F.lit(LEAST_COSINE), F.coalesce("usual", F.lit(lowest)) / 2))
+    return scored.join(F.broadcast(usual), "size", "left").where(F.col("found.score") >= least).select("row.*")
 
 
 def _identified(docs: DataFrame) -> DataFrame:

@@ -26,6 +26,15 @@ def test_stages_keep_what_they_should(spark, small_dir):
     assert packed.where("start = 0").count() == docs.count()
 
 
+def test_long_texts_of_a_language_without_labels_go(spark, mid_dir):
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet").where("doc_id is not null and lang is not null and n_chars > 0")
+    words = F.size(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")))
+    long = {r["doc_id"]: r["lang"] for r in docs.where(words >= corpus_pipeline.MANY_WORDS).collect()}
+    unlabelled = docs.withColumn("lang", F.when(F.col("lang") != "es", F.col("lang")))
+    kept = {r["doc_id"] for r in corpus_pipeline.known_language(spark, unlabelled, mid_dir).collect()}
+    assert "es" in long.values() and {k for k, lang in long.items() if lang != "es"} == kept & set(long)
+
+
 def test_empty_table_passes_all_stages(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
