@@ -3,8 +3,9 @@
 The model is an interpolated modified Kneser-Ney model of character trigrams.
 Its probabilities are stored so that a text's log-likelihood is a plain sum of
 one value per n-gram of any order.  Texts are scored by joining their n-gram
-counts with the values, both dealt into shards by n-gram.  Per language, a
-quantile of held-out trusted texts is the highest perplexity to keep.
+counts with the values, both dealt into shards by n-gram.  Per language, the
+highest perplexity to keep is the quantile of held-out trusted texts that best
+tells them from texts known to be bad.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ START, END, FIRST = 1, 2, 3       # symbols: the marks around a text, then the c
 SYMBOLS = 0x110000                # a text can hold no other characters than these
 CHARS_AT_ONCE = 500_000
 SHARD_GRAMS = 25_000              # n-grams of the model in a shard, about
-QUANTILE = 0.999
+QUANTILES = (0.9, 0.92, 0.94, 0.95, 0.96, 0.97, 0.98, 0.99, 0.995, 0.999)  # the last without bad texts
 BROADCAST_GRAMS = 1_000_000       # a larger model is joined by shuffle
 BROADCAST_IDS = 1_000_000         # so are more trusted ids
 
@@ -194,13 +195,30 @@ def perplexity(documents: DataFrame, model: DataFrame) -> DataFrame:
                                    F.exp(-F.sum("likelihood") / F.sum("symbols")).alias("perplexity")))
 
 
-def quality(documents: DataFrame, trusted: DataFrame, held_out: Column) -> DataFrame:
+def _limits(good: DataFrame, bad: DataFrame) -> DataFrame:
+    """(lang, own): the quantile of ``good`` with the least share of good texts above it and of ``bad`` ones below, added.
+
+    Both have lang and perplexity.  Of equal sums the highest quantile wins.
+    """
+    limits = good.groupBy("lang").agg(F.percentile("perplexity", F.array(*map(F.lit, QUANTILES))).alias("limits"))
+    rejected = bad.join(limits, "lang").groupBy("lang").agg(F.array(*(
+        F.avg((F.col("perplexity") > F.col("limits")[i]).cast("double")) for i in range(len(QUANTILES)))).alias("rejected"))
+    best = F.array_max(F.array(*(
+        F.struct(F.round(F.coalesce(F.col("rejected")[i], F.lit(0.0)) + q, 9).alias("sum"), F.lit(q).alias("quantile"),
+                 F.col("limits")[i].alias("limit")) for i, q in enumerate(QUANTILES))))
+    return limits.join(rejected, "lang", "left").select(
+        "lang", F.when(F.col("rejected").isNull(), F.col("limits")[len(QUANTILES) - 1]).otherwise(best["limit"]).alias("own"))
+
+
+def quality(documents: DataFrame, trusted: DataFrame, held_out: Column, bad: DataFrame | None = None) -> DataFrame:
     """Perplexity of all ``documents`` (doc_id, text, lang) and whether to keep them.
 
     ``trusted`` has the doc_id of texts known to be good.  Those that the
-    condition ``held_out`` holds for set the limits, the others train the model.  Returns
-    doc_id, lang, perplexity, threshold (QUANTILE of the held-out trusted texts
-    of the language; of all languages where it has none) and kept.  Without
+    condition ``held_out`` holds for set the limits, the others train the model.
+    ``bad`` has the doc_id of texts known to be bad; the held-out ones help to set
+    the limits.  Returns doc_id, lang, perplexity, threshold (one of QUANTILES of
+    the held-out trusted texts of the language; of all languages where it has
+    none) and kept.  Without
     held-out trusted texts all documents are kept.  An empty
     or null text has the perplexity of a text's end, which is high.
     """
@@ -210,10 +228,12 @@ def quality(documents: DataFrame, trusted: DataFrame, held_out: Column) -> DataF
         teachers = F.broadcast(teachers)
     model = train(documents.join(teachers, "doc_id", "left_semi"))
     scores = written(perplexity(documents, model), "perplexity")
-    judged = scores.join(trusted.where(held_out), "doc_id", "left_semi")
-    limit = F.percentile("perplexity", F.lit(QUANTILE))
-    limits = judged.where("lang is not null").groupBy("lang").agg(limit.alias("own"))
-    overall = judged.agg(limit).first()[0]
+    bad = trusted.limit(0) if bad is None else bad.select("doc_id").distinct().join(trusted, "doc_id", "left_anti")
+    good, poor = (written(scores.join(F.broadcast(x) if x.count() <= BROADCAST_IDS else x, "doc_id", "left_semi"), "judged")
+                  for x in (trusted.where(held_out), bad.where(held_out)))
+    limits = _limits(good.where("lang is not null"), poor)
+    row = _limits(good.withColumn("lang", F.lit("")), poor.withColumn("lang", F.lit(""))).first()
+    overall = row["own"] if row else None
     threshold = F.coalesce("own", F.lit(overall if overall is not None else float("inf")))
     return (scores.join(limits, "lang", "left")
             .select("doc_id", "lang", "perplexity", threshold.alias("threshold"))

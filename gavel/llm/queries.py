@@ -28,8 +28,9 @@ def _listed(spans: Column) -> Column:
 
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document under a model of the documents labelled good, and whether it is kept."""
-    good = _read(spark, folder, "labels").where("quality = 1").select("doc_id")
-    return quality.quality(_read(spark, folder, "documents").select("doc_id", "text", "lang"), good, in_fold("doc_id", 5, 0))
+    labels = _read(spark, folder, "labels")
+    return quality.quality(_read(spark, folder, "documents").select("doc_id", "text", "lang"), labels.where("quality = 1"),
+                           in_fold("doc_id", 5, 0), labels.where("quality = 0"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,3 +95,12 @@ def test_quality_of_odd_rows(spark):
     nothing = frame.limit(0)
     assert all(r["kept"] for r in quality.quality(frame, nothing, F.lit(False)).collect())
     assert quality.quality(nothing, nothing, F.lit(False)).collect() == []
+
+
+def test_bad_texts_lower_the_limit_that_one_odd_trusted_text_sets(spark):
+    good = [(i, "en", float(i % 50)) for i in range(100)] + [(100, "en", 900.0), (101, "de", 5.0)]
+    bad = [(200 + i, "en", 100.0 + i) for i in range(20)]
+    columns = "doc_id long, lang string, perplexity double"
+    limits = quality._limits(spark.createDataFrame(good, columns), spark.createDataFrame(bad, columns)).collect()
+    found = {r["lang"]: r["own"] for r in limits}
+    assert 45 <= found["en"] < 100 and found["de"] == 5
