@@ -6,11 +6,12 @@ texts.  The folder holds documents, labels, benchmark and embeddings.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gavel.llm import decontam, langid, neardup, packing, pii, quality, secrets, topk, toxicity
+from gavel.llm import clusters, decontam, langid, mixing, neardup, packing, pii, prefixes, quality, secrets, topk, toxicity
 from gavel.llm.folds import in_fold
+from gavel.llm.tables import written
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -84,9 +85,47 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         _listed(F.concat("spans", "learned")).alias("spans"))
 
 
+def _whole_numbers(embeddings: DataFrame) -> DataFrame:
+    """(vec_id, vector): embeddings in steps of 1/256; those that are null or hold a null or non-finite value are left out."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    return embeddings.where(finite).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest inner products of every fiftieth vector with all others, in steps of 1/256."""
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    vectors = (_read(spark, folder, "embeddings").where(finite)
-               .select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector")))
-    return topk.top_k(vectors, "vec_id % 50 = 0", 5)
+    return topk.top_k(_whole_numbers(_read(spark, folder, "embeddings")), "vec_id % 50 = 0", 5)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Forty clusters of the vectors of 64 components, with their inertia and a digest of each centroid."""
+    vectors = _whole_numbers(_read(spark, folder, "embeddings")).where("size(vector) = 64 and vec_id is not null")
+    drawn = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    starts = [r["vector"] for r in vectors.orderBy(drawn, "vector").limit(40).collect()]
+    members, centroids = clusters.lloyd(vectors, starts, rounds=5)
+    inertia = (members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+               .withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))  # a row per cluster
+               .join(centroids, "cluster")
+               .select("cluster", "cluster_inertia", "inertia",
+                       F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")))
+    return members.join(inertia, "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document in a mixture of all sources, which weigh 1, 2, 3 in turn."""
+    sizes = mixing.document_sizes(_read(spark, folder, "documents"))
+    sources = sizes.select("source").distinct()  # a row per source goes through the window
+    weights = sources.withColumn("weight", (F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1) % 3 + 1)
+    targets = written(mixing.source_targets(sizes, weights), "targets")
+    taken = mixing.mix(sizes, targets).groupBy("key").agg(F.sum("length").alias("taken"))
+    return (sizes.join(taken, "key", "left").alias("d")
+            .join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
+            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
+
+
+def trie_report(conversations: DataFrame, members: DataFrame) -> DataFrame:
+    """Nodes of the trie of the conversations' turns, with a digest of the conversations that end at each."""
+    nodes, ends = prefixes.prefix_trie(conversations, members)
+    return (nodes.join(prefixes.end_digests(ends), "node", "left").drop("node")
+            .withColumn("ends_sha256", F.coalesce("digest", F.sha2(F.lit(""), 256))).drop("digest")
+            .withColumn("depth", F.col("depth").cast("long")))
