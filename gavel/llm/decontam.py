@@ -19,6 +19,7 @@ WINDOW = 8          # template words of a window, a power of two
 PLAIN = 4           # of these, as many at least are ordinary words
 LEAST_WINDOWS = 3   # that line up, or all of a shorter item
 CONSISTENT = 0.6    # least share of the placeholders whose values correspond
+LEAST_WORDS = 3     # of an item; one or two words stand in many texts by chance
 BROADCAST_WINDOWS = 200_000  # more benchmark windows are joined by shuffle
 
 UNITS = ("mm|cm|km|kg|mg|ml|lb|lbs|oz|ft|mph|kmh|hz|kb|mb|gb|inches|inch|feet|foot|yards|yard|miles|mile|meters|meter|"
@@ -107,7 +108,7 @@ def _whole_items(documents: DataFrame, items: DataFrame) -> DataFrame:
                              lambda i: F.xxhash64(length, F.slice("words", i, length)))
         return table.where(F.size("words") >= length).select(key, F.posexplode(hashes).alias(place, "window"))
 
-    items = items.select(F.struct("item_id", F.xxhash64("text").alias("text")).alias("item"), words(F.col("text")).alias("words")).where(F.size("words") > 0) \
+    items = items.select(F.struct("item_id", F.xxhash64("text").alias("text")).alias("item"), words(F.col("text")).alias("words")).where(F.size("words") >= LEAST_WORDS) \
         .withColumn("length", F.least(F.size("words"), F.lit(WINDOW)))
     lengths = [r["length"] for r in items.select("length").distinct().collect()]
     if not lengths:
@@ -131,9 +132,11 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     other as in the item and either as many words in a row are the same, or at
     least CONSISTENT of the placeholders have values that correspond: each value
     of one text mostly has the same counterpart in the other.  Windows of mostly
-    placeholders do not count.  An item with at most LEAST_WINDOWS windows that
-    count is also found where all its words stand in a row, an item of a single
-    word wherever that word stands; then windows equals item_windows.  Null
+    placeholders do not count, nor do those that items of different templates
+    share, such as an instruction.  An item with at most LEAST_WINDOWS windows
+    that count is also found where all its words stand in a row; then windows
+    equals item_windows.  Items of fewer than LEAST_WORDS words are not
+    searched.  Texts of any length are searched whole.  Null
     texts, texts without words and rows without an id are not found; repeated
     rows count once; other columns are ignored.
     """
@@ -142,9 +145,11 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                  .withColumn("item_template", words_of(template_of(F.col("text"))))
                  .withColumn("item_words", words_of(F.col("text"))))
     plain = F.filter(F.slice("item_template", F.col("item_place") + 1, WINDOW), lambda w: ~is_slot(w))
-    items = (_windows(benchmark, "item_id", "item_place").join(benchmark.select("item_id", "item_template"), "item_id")
-             .where(F.size(plain) >= PLAIN).select("item_id", "item_place", "window").distinct())
-    items = written(items, "items")
+    items = written(_windows(benchmark, "item_id", "item_place").join(benchmark.select("item_id", "item_template"), "item_id")
+                    .where(F.size(plain) >= PLAIN)
+                    .select("item_id", "item_place", "window", F.xxhash64("item_template").alias("template")).distinct(), "windows")
+    common = items.groupBy("window").agg(F.countDistinct("template").alias("templates")).where("templates > 1")
+    items = written(items.join(common, "window", "left_anti").drop("template").distinct(), "items")
     usable = written(benchmark.select("item_id").distinct().join(
         items.groupBy("item_id").agg(F.countDistinct("item_place").alias("item_windows")), "item_id", "left")
         .fillna(0, ["item_windows"]), "usable")

@@ -81,12 +81,12 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
     ``vectors`` has vec_id and vector (array of long); rows for which the SQL
     condition ``is_query`` holds are the queries.  Returns query_id, rank (from
     1), vec_id, score; fewer rows where fewer candidates exist; ties go to the
-    smaller vec_id.  Rows with a null id, a null vector or a null component
-    take no part; vectors are compared with those of their own dimension; of
+    smaller vec_id.  Rows with a null id, a null or empty vector or a null
+    component take no part; vectors are compared with those of their own dimension; of
     rows that repeat an id the largest vector counts; other columns are
     ignored.
     """
-    usable = (vectors.where("vec_id is not null and vector is not null and not exists(vector, x -> x is null)")
+    usable = (vectors.where("vec_id is not null and size(vector) > 0 and not exists(vector, x -> x is null)")
               .groupBy("vec_id").agg(F.max("vector").alias("vector")))
     blocks = written(_blocks(usable), "blocks")
     # No inner product is beyond the largest squared length.

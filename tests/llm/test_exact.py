@@ -79,13 +79,27 @@ def test_short_items_and_items_of_many_numbers_are_found(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(i, i) for i in range(4)]
 
 
+def test_what_items_share_is_no_leak(spark):
+    asked = "Read the question below with care and then choose the one best answer from the list."
+    own = ["Which river flows through the old capital of the northern province in spring?",
+           "How many legs does a healthy spider have when it leaves its first web?",
+           "What do bees bring home from the flowers on the hill behind the farm?"]
+    items = [*enumerate(f"{asked} {q}" for q in own), (3, "Yes"), (4, "The end"), (5, asked)]
+    texts = [f"Our form said: {asked} Nobody did.", "Yes, that is the end of it. The end", f"{asked} {own[1]}", f"So: {own[2]} Honey.", "", None]
+    found = decontam.leaked_items(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"),
+                                  spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(0, 5), (2, 1), (2, 5), (3, 2)]
+    assert decontam.leaked_items(spark.createDataFrame([(1, texts[2])], "doc_id long, text string"),
+                                 spark.createDataFrame([], "item_id long, text string")).collect() == []
+
+
 def test_top_k_equals_all_scores(spark, monkeypatch):
     monkeypatch.setattr(topk, "BLOCK", 16)
     monkeypatch.setattr(topk, "BINS", 8)
     r = np.random.default_rng(3)
     vectors = r.integers(-9, 9, (150, 5))
     vectors[40:60] = vectors[0]  # ties
-    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(None, [1] * 5), (900, None), (901, [1, None, 1, 1, 1]), (902, [1])]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(None, [1] * 5), (900, None), (901, [1, None, 1, 1, 1]), (902, [1]), (910, []), (920, [])]
     got = topk.top_k(spark.createDataFrame(rows, "vec_id long, vector array<long>"), "vec_id % 10 = 0", 5).collect()
     scores = vectors @ vectors.T
     want = []
