@@ -15,7 +15,7 @@ from gavel.llm.tables import written
 
 BLOCK_WORDS = 4096     # most words of a block
 LEAST_BLOCKS = 256     # of a source that has as many words
-RANGE_ROWS = 50_000    # documents, or slots, that one running sum goes through
+RANGE_ROWS = 5_000    # documents, or slots, that one running sum goes through
 GOLDEN = 0.6180339887498949
 WORD = r"[^\x20\x09-\x0D]+"
 
