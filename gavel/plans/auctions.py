@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.operators import features as feat
-from gavel.operators import quality, rollups
+from gavel.operators import comparables, history, quality, rollups, skewed
 from gavel.schema import AUCTION_COLUMNS, ID_COLUMNS
 from gavel.session import fresh_path
 from gavel.sources import extracts
@@ -142,6 +142,22 @@ def neighbour_auctions(spark: SparkSession, source_dir: str) -> DataFrame:
     return feat.neighbour_auctions(consolidate_extracts(spark, source_dir))
 
 
+def vehicle_skew_features(spark: SparkSession, source_dir: str, ranges: int | None = None) -> DataFrame:
+    """Run, price-path and neighbour features of the site whose catch-all vehicle holds a third of all rows."""
+    rows = extracts.conform_extract(read_table(spark, source_dir, "skewed_runs"))
+    return skewed.vehicle_features(extracts.latest_version(rows), ranges)
+
+
+def comparable_sales(spark: SparkSession, source_dir: str, days: int = 90) -> DataFrame:
+    """Recent sales of the same vehicle code before each public auction."""
+    return comparables.comparable_sales(filter_public(spark, source_dir), days)
+
+
+def sale_outcome_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What was known of each auction's sale, and when."""
+    return history.version_history(multi_file_union(spark, source_dir))
+
+
 def elapsed_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return feat.elapsed_features(consolidate_extracts(spark, source_dir))
 

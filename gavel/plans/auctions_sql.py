@@ -355,3 +355,49 @@ SELECT CAST(floor((epoch_us(auction_end_time) - epoch_us(TIMESTAMP '2021-01-01 0
   CAST(coalesce(sum(CAST(auction_is_gross_sold AS INTEGER)), 0) AS BIGINT) AS auction_is_gross_sold,
   CAST(count(auction_id) AS BIGINT) AS auction_id
 FROM {_A} WHERE auction_end_time IS NOT NULL GROUP BY 1"""
+
+# The latest delivered version of the auctions of skewed_runs, with their vehicle features.
+VEHICLE_SKEW_FEATURES_SQL = f"""
+SELECT auction_id, auction_vehicle_id, lister_user_id, auction_gross_run_number_calc,
+  auction_gross_run_number_calc_max, first_price, auction_floor_price_max, auction_floor_price_min, percentage,
+  percentage_max, percentage_min, time_discount, lagged_auction_floor_price, previous_floor_price,
+  lagged_auction_end_time, previous_auction_end_time, between_auctions
+FROM ({features_over("SELECT * EXCLUDE (rk) FROM (SELECT *, row_number() OVER (PARTITION BY auction_id "
+                     "ORDER BY extracted_at DESC, extract_file) AS rk FROM skewed_runs) WHERE rk = 1")}) f"""
+
+# Every pair of a public auction and a sale of its vehicle code up to 90 days before its start.
+COMPARABLE_SALES_SQL = f"""
+SELECT a.auction_id, count(s.auction_id) AS comparable_count, avg(s.auction_sale_amount) AS avg_sale_amount,
+  min(s.auction_sale_amount) AS min_sale_amount, max(s.auction_sale_amount) AS max_sale_amount
+FROM {_PUBLIC.removesuffix("p")} a LEFT JOIN {_PUBLIC.removesuffix("p")} s
+  ON s.vehicle_vin = a.vehicle_vin AND s.auction_id <> a.auction_id AND s.auction_is_gross_sold
+  AND s.auction_sale_amount IS NOT NULL AND NOT isnan(s.auction_sale_amount)
+  AND s.auction_end_time < a.auction_start_time
+  AND s.auction_end_time >= a.auction_start_time - INTERVAL 90 DAY
+GROUP BY a.auction_id"""
+
+# Versions of the sale outcome over the deliveries of each auction.
+SALE_OUTCOME_HISTORY_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT ON (auction_id, extracted_at) auction_id, extracted_at, auction_is_gross_sold, auction_sale_amount, auction_status
+  FROM ({DELIVERED_ROWS_SQL}) ORDER BY auction_id, extracted_at, extract_file),
+c AS (
+  SELECT *, row_number() OVER w = 1
+      OR auction_is_gross_sold IS DISTINCT FROM lag(auction_is_gross_sold) OVER w
+      OR auction_sale_amount IS DISTINCT FROM lag(auction_sale_amount) OVER w
+      OR auction_status IS DISTINCT FROM lag(auction_status) OVER w AS changed
+  FROM d WINDOW w AS (PARTITION BY auction_id ORDER BY extracted_at))
+SELECT auction_id, CAST(row_number() OVER v AS INTEGER) AS version, auction_is_gross_sold, auction_sale_amount,
+  auction_status, extracted_at AS valid_from, lead(extracted_at) OVER v AS valid_to
+FROM c WHERE changed WINDOW v AS (PARTITION BY auction_id ORDER BY extracted_at)"""
+
+# Hourly rollup with the auctions whose hour had ended by the latest end time of all earlier deliveries.
+STREAM_LATE_ROWS_SQL = f"""
+WITH d AS (
+  SELECT extracted_at, max(max(auction_end_time)) OVER (ORDER BY extracted_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+  FROM ({DELIVERED_ROWS_SQL}) GROUP BY extracted_at),
+h AS (
+  SELECT CAST(floor((epoch_us(auction_end_time) - epoch_us(TIMESTAMP '2021-01-01 00:00:00')) / 3600e6) AS INTEGER) AS hours_since_start,
+    count(*) FILTER (date_trunc('hour', auction_end_time) + INTERVAL 1 HOUR <= mark) AS late_auctions
+  FROM {_A} LEFT JOIN d USING (extracted_at) WHERE auction_end_time IS NOT NULL GROUP BY 1)
+SELECT r.*, CAST(late_auctions AS BIGINT) AS late_auctions FROM ({HOURLY_ROLLUP_STREAM_SQL}) r JOIN h USING (hours_since_start)"""

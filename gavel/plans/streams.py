@@ -25,3 +25,11 @@ def hourly_rollup_stream(spark: SparkSession, source_dir: str, sink_root: str |
     """Stream both extracts into a continuously updated hourly activity rollup."""
     root = sink_root or fresh_path(spark, "stream-rollup")
     return ingest.rollup_latest(spark, source_dir, EXTRACT_LAYOUTS, root, checkpoint or f"{root}/_checkpoint")
+
+
+def stream_late_rows(spark: SparkSession, source_dir: str, sink_root: str | None = None,
+                     checkpoint: str | None = None, delay_hours: float = 0) -> DataFrame:
+    """The streamed hourly rollup with the number of auctions that count with a late row."""
+    root = sink_root or fresh_path(spark, "stream-late-rows")
+    return ingest.rollup_with_late_rows(spark, source_dir, EXTRACT_LAYOUTS, root, checkpoint or f"{root}/_checkpoint",
+                                        delay_hours=delay_hours)

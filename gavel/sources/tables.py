@@ -1,8 +1,17 @@
-"""Reading the source tables of one data folder."""
+"""Source tables of one data folder, and intermediate ones in the shared work folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gavel.session import fresh_path
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read ``<source_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared work folder and read back, so that later steps start from a plain scan."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

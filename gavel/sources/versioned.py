@@ -7,7 +7,8 @@ unapplied and a rerun writes it anew; a logged batch is skipped.
 
 A part is either written whole by each commit (:meth:`VersionedTable.read`) or
 holds just the rows that changed (:meth:`VersionedTable.change`), of which
-:meth:`VersionedTable.latest` picks the newest per key.  Every COMPACT_EVERY-th
+:meth:`VersionedTable.latest` picks the newest per key, or just differences
+(:meth:`VersionedTable.add`), which :meth:`VersionedTable.total` sums.  Every COMPACT_EVERY-th
 commit writes such a part whole, so a reader needs few folders.
 """
 
@@ -60,14 +61,28 @@ class VersionedTable:
         """``part`` as the newest commit wrote it, or None before the first commit."""
         return self._part(self.version(), part) if self.version() else None
 
+    def _recent(self, part: str) -> list[DataFrame]:
+        """What each commit wrote of a part since the last one that wrote it whole."""
+        newest = self.version()
+        first = max(newest - newest % COMPACT_EVERY, 1)
+        return [self._part(v, part).withColumn("_commit", F.lit(v)) for v in range(first, newest + 1)]
+
     def latest(self, key: list[str], version: str, part: str = "data") -> DataFrame | None:
         """The newest row per ``key`` of a part that is committed as changes, or None before the first commit."""
-        newest = self.version()
-        if not newest:
+        if not self.version():
             return None
-        first = max(newest - newest % COMPACT_EVERY, 1)
-        changes = [self._part(v, part).withColumn("_commit", F.lit(v)) for v in range(first, newest + 1)]
-        return _newest(reduce(DataFrame.unionByName, changes), key, version).drop("_commit")
+        return _newest(reduce(DataFrame.unionByName, self._recent(part)), key, version).drop("_commit")
+
+    def total(self, key: list[str], part: str = "data") -> DataFrame | None:
+        """The sums per ``key`` of a part that is committed as differences, or None before the first commit."""
+        if not self.version():
+            return None
+        return _summed(reduce(DataFrame.unionByName, self._recent(part)).drop("_commit"), key)
+
+    def add(self, rows: DataFrame, key: list[str], part: str = "data") -> DataFrame:
+        """What the next commit is to write for differences ``rows``: just their sums, or now and then the whole part."""
+        total = None if (self.version() + 1) % COMPACT_EVERY else self.total(key, part)
+        return _summed(rows if total is None else total.unionByName(_summed(rows, key)), key)
 
     def change(self, rows: DataFrame, key: list[str], version: str, part: str = "data") -> DataFrame:
         """What the next commit is to write for upserted ``rows``: just these, or now and then the whole part."""
@@ -89,6 +104,11 @@ class VersionedTable:
         return v
 
 
+def _summed(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The sum of every other column per key, in that column's own type."""
+    return rows.groupBy(*key).agg(*(F.sum(c).cast(t).alias(c) for c, t in rows.dtypes if c not in key))
+
+
 def _newest(rows: DataFrame, key: list[str], version: str) -> DataFrame:
     """One row per key: the greatest ``version``, of equal ones the last commit."""
     order = Window.partitionBy(*key).orderBy(F.col(version).desc_nulls_last(), F.col("_commit").desc())

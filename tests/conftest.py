@@ -12,7 +12,7 @@ import pytest
 
 from gavel.session import build_session
 
-TABLES = ["auction_runs", "early_extract", "stored_predictions", "grid_results", "model_config"]
+TABLES = ["auction_runs", "early_extract", "skewed_runs", "stored_predictions", "grid_results", "model_config"]
 
 
 def data_root() -> str:

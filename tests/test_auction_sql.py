@@ -24,6 +24,9 @@ CASES = {
     "run_numbering": (auctions.run_numbering, sql.RUN_NUMBERING_SQL),
     "price_path_features": (auctions.price_path_features, sql.PRICE_PATH_FEATURES_SQL),
     "neighbour_auctions": (auctions.neighbour_auctions, sql.NEIGHBOUR_AUCTIONS_SQL),
+    "vehicle_skew_features": (auctions.vehicle_skew_features, sql.VEHICLE_SKEW_FEATURES_SQL),
+    "comparable_sales": (auctions.comparable_sales, sql.COMPARABLE_SALES_SQL),
+    "sale_outcome_history": (auctions.sale_outcome_history, sql.SALE_OUTCOME_HISTORY_SQL),
     "elapsed_features": (auctions.elapsed_features, sql.ELAPSED_FEATURES_SQL),
     "create_features_legacy": (auctions.create_features_legacy, sql.CREATE_FEATURES_LEGACY_SQL),
     "hourly_rollup": (auctions.hourly_rollup, sql.HOURLY_ROLLUP_SQL),

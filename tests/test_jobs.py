@@ -1,6 +1,8 @@
 """End-to-end jobs: resumable merges, restartable streams, lossless CSV, saved models."""
 
+import glob
 import math
+import os
 import shutil
 import tempfile
 from datetime import datetime
@@ -63,6 +65,20 @@ def test_rollup_stream_matches_sql(spark, odd_dir):
     assert_same_rows(out, duck_for(odd_dir), auctions_sql.HOURLY_ROLLUP_STREAM_SQL)
 
 
+@pytest.mark.parametrize("first", ["early_extract", "auction_runs"])
+def test_late_rows_do_not_depend_on_arrival(spark, odd_dir, first):
+    landing, sink = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="sink-")
+    shutil.copy(f"{odd_dir}/{first}.parquet", f"{landing}/{first}.parquet")
+    streams.stream_late_rows(spark, landing, sink)
+    for name in ("early_extract", "auction_runs"):
+        shutil.copy(f"{odd_dir}/{name}.parquet", f"{landing}/{name}.parquet")
+    out = streams.stream_late_rows(spark, landing, sink)
+    assert_same_rows(out, duck_for(odd_dir), auctions_sql.STREAM_LATE_ROWS_SQL)
+    late = spark.read.parquet(max(glob.glob(f"{sink}/late-*"), key=os.path.getmtime))
+    assert late.count() >= out.agg(F.sum("late_auctions")).first()[0] > 0
+    assert late.where("watermark is null or auction_end_time > watermark").isEmpty()
+
+
 def test_csv_roundtrip_keeps_every_value(spark, odd_dir):
     # Awkward text made up for the test: quotes, commas, newlines, spaces, empty vs null, non-ASCII.
     odd = make_auctions(spark, [
