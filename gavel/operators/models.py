@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from gavel.functions.columns import clean_double
 from gavel.operators.encoding import training_moments
 from gavel.operators.experiments import week_fold
+from gavel.operators.least_squares import LeastSquares
 from gavel.operators.metrics import results_rows_binary, score_binary, score_regression
 
 SOLD = "auction_is_gross_sold"
@@ -33,6 +34,8 @@ NULL_LEVEL = "__null__"
 SEED = 42
 
 REGRESSION_MODELS = ["linear", "ridge_a1", "gbt_reg_a", "gbt_reg_b", "gbt_reg_c", "rf"]
+# Penalty of the squared coefficients.
+RIDGE = {"linear": 0.0, "ridge_a1": 1.0}
 CLASSIFICATION_MODELS = ["logit_l2", "gbt_clf_a", "gbt_clf_b", "gbt_clf_c"]
 
 # Boosted-tree presets: 'a' is the reference gradient boosting setting
@@ -178,6 +181,8 @@ def fit_experiment(table: DataFrame, exp: Experiment) -> tuple[PipelineModel, Da
         from gavel.operators.adaboost import AdaBoostR2
 
         estimator = AdaBoostR2(**exp.extra)
+    elif exp.model in RIDGE:
+        estimator = LeastSquares(RIDGE[exp.model])  # indicators of all levels are collinear
     else:
         estimator = make_estimator(exp.model, stats)
     pipeline = Pipeline(stages=preprocessing_stages(train, exp.cat, exp.num, exp.dv) + [estimator])

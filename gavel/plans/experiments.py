@@ -141,43 +141,6 @@ def best_models(spark: SparkSession, source_dir: str) -> dict[str, str]:
     return {r.dv: r.model for r in best.select("dv", "model").collect()}
 
 
-def walk_forward(spark: SparkSession, source_dir: str, output_dir: str | None = None,
-                 first_week: int = 55) -> DataFrame:
-    """Retrain each target's best model week by week and score the following week.
-
-    Each (target, week) fold writes its results and test predictions into
-    its own folder under ``output_dir``; a rerun with the same folder skips
-    folds already written, so the job resumes after a stop from the last
-    completed weeks.  The results are read back once at the end.
-    """
-    out = output_dir or fresh_path(spark, "walk-forward")
-    table = design_table(spark, source_dir).cache()
-    last_week = table.agg(F.max("week_num")).first()[0] or first_week
-    folds = []
-    for dv, model in sorted(best_models(spark, source_dir).items()):
-        if dv == models.SOLD:
-            continue
-        for i in range(first_week, last_week):
-            folds.append(_grid_experiment(spark, source_dir, dv, model, experiment=f"{dv}week-{i}",
-                                          w=i, test_weeks=(i, i + 1)))
-
-    def run(exp: Experiment) -> None:
-        done = f"{out}/results/experiment={exp.experiment}"
-        if path_exists(spark, f"{done}/_SUCCESS"):
-            return
-        rows, scored, _ = models.run_experiment(table, exp)
-        (scored.filter(F.col("train_test") == "test").select("auction_id", "observed", "prediction")
-         .write.mode("append").parquet(f"{out}/predictions/experiment={exp.experiment}"))
-        results_frame(spark, rows).drop("experiment").coalesce(1).write.mode("append").parquet(done)
-
-    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        list(pool.map(run, folds))
-    table.unpersist()
-    if not folds:
-        return results_frame(spark, []).select(*models.REGRESSION_RESULT_COLUMNS)
-    return spark.read.parquet(f"{out}/results").select(*models.REGRESSION_RESULT_COLUMNS)
-
-
 def model_roundtrip_score(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
     """Fit the linear floor-price model, save it, load it back, score every design row and write the scores."""
     table = design_table(spark, source_dir)
