@@ -83,16 +83,18 @@ class ModelColumns:
         return self.misc + self.cat_controls + self.num_controls + self.dvs
 
 
-def resolve_config(model_config: DataFrame, config_name: str, check_disjoint: bool = True) -> ModelColumns:
+def resolve_config(model_config: DataFrame, config_name: str, check_disjoint: bool = True,
+                   roles: list[str] | None = None) -> ModelColumns:
     """Column roles of one configuration, collected to the driver.
 
     The configuration has one row per configured column, so collecting it is
     bounded by the configuration, never by the data.  With
-    ``check_disjoint`` the job fails when a name sits in two checked roles.
+    ``check_disjoint`` the job fails when a name sits in two of ``roles``
+    (default: all but the targets, which may serve as inputs of each other).
     """
     one = model_config.filter(F.col("config_name") == config_name)
     if check_disjoint:
-        bad = key_overlap(one).filter(F.col("overlap") > 0).collect()
+        bad = key_overlap(one, roles).filter(F.col("overlap") > 0).collect()
         if bad:
             raise ValueError(f"config {config_name!r}: roles overlap: "
                              + ", ".join(f"{r.role_a}/{r.role_b}={r.overlap}" for r in bad))

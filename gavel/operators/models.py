@@ -9,7 +9,6 @@ aggregates of :mod:`gavel.operators.metrics`.
 
 from __future__ import annotations
 
-import math
 import time
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -122,10 +121,10 @@ def preprocessing_stages(train: DataFrame, cat: list[str], num: list[str], dv: s
     return stages
 
 
-def complete_rows(table: DataFrame, num: list[str], dv: str) -> DataFrame:
-    """Rows with a non-null, non-NaN target and numeric inputs; sold rows only for sale amount."""
+def complete_rows(table: DataFrame, num: list[str], dv: str | None = None) -> DataFrame:
+    """Rows with non-null, non-NaN numeric inputs and target, if one is named; sold rows only for sale amount."""
     cond = F.lit(True)
-    for c in [dv] + num:
+    for c in [*([dv] if dv else []), *num]:
         x = F.col(c)
         cond = cond & x.isNotNull()
         if dict(table.dtypes)[c] in ("double", "float"):
@@ -234,12 +233,3 @@ def run_experiment(table: DataFrame, exp: Experiment) -> tuple[list[dict], DataF
         d.update(sysdate=now, train_time=seconds if not exp.is_classifier else None)
         rows.append(d)
     return rows, scored, model
-
-
-def finite_metrics(rows: list[dict]) -> bool:
-    """True when every numeric metric of the rows is finite."""
-    for r in rows:
-        for k, v in r.items():
-            if isinstance(v, float) and not math.isfinite(v):
-                return False
-    return True

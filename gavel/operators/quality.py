@@ -201,13 +201,6 @@ def null_counts(df: DataFrame, columns: list[str]) -> DataFrame:
             .withColumn("null_count", F.col("null_count").cast("bigint")))
 
 
-def assert_complete(df: DataFrame, columns: list[str]) -> None:
-    """Fail when any listed column has a missing value."""
-    bad = null_counts(df, columns).filter(F.col("null_count") > 0).collect()
-    if bad:
-        raise ValueError(f"missing values in model columns: {[(r[0], r[1]) for r in bad]}")
-
-
 def _quarter_start(file_col: Column) -> Column:
     pattern = r"auctions_(\d{4})q([1-4])\.csv"
     year = F.regexp_extract(file_col, pattern, 1).try_cast("int")

@@ -19,6 +19,14 @@ def multi_file_union(spark: SparkSession, source_dir: str) -> DataFrame:
     return extracts.union_extracts(extracts.read_extracts(spark, source_dir))
 
 
+def load_csv_extracts(spark: SparkSession, folder: str, names: list[str] | None = None,
+                      path: str | None = None) -> DataFrame:
+    """Load CSV extract files with differing headers into one typed table, write it and read it back."""
+    path = path or fresh_path(spark, "loaded")
+    extracts.read_csv_extracts(spark, folder, names).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def consolidate_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest delivered version of each auction."""
     return extracts.consolidate_extracts(extracts.read_extracts(spark, source_dir))

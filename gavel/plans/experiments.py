@@ -15,12 +15,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gavel.functions.columns import clean_double
 from gavel.operators import encoding, inference, models, results
 from gavel.operators.models import Experiment
 from gavel.plans.auctions import consolidate_extracts, features, filter_records, filtered_features
 from gavel.plans.modelling import config_columns
 from gavel.schema import RESULTS_FIELDS
-from gavel.session import fresh_path, path_exists, work_dir
+from gavel.session import fresh_path, work_dir
 from gavel.sources.tables import read_table
 from pyspark.sql import types as T
 
@@ -78,15 +79,15 @@ def _experiment_job(spark, source_dir, dv, model, columns, **kw) -> DataFrame:
 
 
 def experiment_regression(spark: SparkSession, source_dir: str, dv: str = "auction_floor_price",
-                          model: str = "linear", w: int = 55, k: int | None = None) -> DataFrame:
-    """One regression experiment on the grid configuration: train and test rows."""
-    return _experiment_job(spark, source_dir, dv, model, models.REGRESSION_RESULT_COLUMNS, w=w, k=k)
+                          model: str = "linear", w: int = 55, k: int | None = None, experiment: str | None = None) -> DataFrame:
+    """One regression experiment on the grid configuration: train and test rows.  Its name is the target by default."""
+    return _experiment_job(spark, source_dir, dv, model, models.REGRESSION_RESULT_COLUMNS, w=w, k=k, experiment=experiment or dv)
 
 
 def experiment_classification(spark: SparkSession, source_dir: str, model: str = "logit_l2",
-                              w: int = 55, k: int | None = None) -> DataFrame:
+                              w: int = 55, k: int | None = None, experiment: str = models.SOLD) -> DataFrame:
     """One sold-flag classification experiment: train and test rows."""
-    return _experiment_job(spark, source_dir, models.SOLD, model, models.BINARY_RESULT_COLUMNS, w=w, k=k)
+    return _experiment_job(spark, source_dir, models.SOLD, model, models.BINARY_RESULT_COLUMNS, w=w, k=k, experiment=experiment)
 
 
 def gbt_regression_metrics(spark: SparkSession, source_dir: str, dv: str = "auction_floor_price") -> DataFrame:
@@ -141,21 +142,59 @@ def best_models(spark: SparkSession, source_dir: str) -> dict[str, str]:
     return {r.dv: r.model for r in best.select("dv", "model").collect()}
 
 
-def model_roundtrip_score(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
-    """Fit the linear floor-price model, save it, load it back, score every design row and write the scores."""
-    table = design_table(spark, source_dir)
-    exp = _grid_experiment(spark, source_dir, "auction_floor_price", "linear")
-    fitted, _, _ = models.fit_experiment(table, exp)
-    path = model_path or fresh_path(spark, "model-floor-linear")
-    fitted.save(path)
-    loaded = PipelineModel.load(path)
-    rows = models.complete_rows(table, exp.num, exp.dv).withColumn("train_test", models.split_column(exp))
-    scored = models.score_rows(loaded, rows, exp.dv, False)
+def save_models(spark: SparkSession, source_dir: str, model: str, targets: list[str], folder: str | None = None) -> str:
+    """Train ``model`` for each target up to week 55 and save it with its preprocessing; returns the folder."""
+    folder = folder or fresh_path(spark, "models")
+    table = design_table(spark, source_dir).cache()
+
+    def save(dv: str) -> None:
+        models.fit_experiment(table, _grid_experiment(spark, source_dir, dv, model))[0].save(f"{folder}/{dv}")
+
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        list(pool.map(save, targets))
+    table.unpersist()
+    return folder
+
+
+def score_saved_models(spark: SparkSession, source_dir: str, folder: str, targets: dict[str, str]) -> DataFrame:
+    """Score every design row with saved models and write the scores; trains nothing.
+
+    ``targets`` maps each target to the prefix of its columns <prefix>observed
+    and <prefix>prediction.  Rows need complete numeric inputs but no target.
+    All models are applied in one pass.
+    """
+    cols = config_columns(spark, source_dir, "grid")
+    rows = models.complete_rows(design_table(spark, source_dir), cols.num_controls)
+    kept = rows.columns
+    for dv, prefix in targets.items():
+        rows = PipelineModel.load(f"{folder}/{dv}").transform(rows).select(*kept, F.col("prediction").alias(f"{prefix}prediction"))
+        kept = rows.columns
     out = fresh_path(spark, "scored")
-    scored.select("auction_id", F.col("train_test").alias("fold"), "observed", "prediction").write.parquet(out)
+    rows.select("auction_id", F.when(F.col("week_num") <= 55, "train").otherwise("test").alias("fold"),
+                *(c for dv, prefix in targets.items() for c in (
+                    clean_double(F.col(dv).cast("double")).alias(f"{prefix}observed"), F.col(f"{prefix}prediction")))).write.parquet(out)
     return spark.read.parquet(out)
 
 
+def model_roundtrip_score(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Scores of the saved linear floor-price model, which is trained first unless ``folder`` holds it."""
+    dv = "auction_floor_price"
+    folder = folder or save_models(spark, source_dir, "linear", [dv])
+    return score_saved_models(spark, source_dir, folder, {dv: ""}).where("observed is not null")
+
+
+SCORED_TARGETS = {"auction_floor_price": "floor_price_", "auction_sale_amount": "sale_amount_", "auction_bid_count": "bid_count_"}
+
+
+def score_all_targets(spark: SparkSession, source_dir: str, folder: str | None = None, model: str = "gbt_reg_b") -> DataFrame:
+    """Predicted floor price, sale amount and bid count of every auction, sold or not.
+
+    The models come from ``folder``; without it they are trained and saved first.
+    """
+    folder = folder or save_models(spark, source_dir, model, list(SCORED_TARGETS))
+    return score_saved_models(spark, source_dir, folder, SCORED_TARGETS)
+
+
 def legacy_training_metrics(spark: SparkSession, source_dir: str, dv: str = "auction_floor_price",
                             model: str = "linear", w: int = 55) -> DataFrame:
     """The older split-and-train job on the legacy model matrix: r2, mse, rmse per side."""

@@ -147,7 +147,7 @@ def feature_table_job(spark: SparkSession, source_dir: str, n: int = 500,
     lineage.  Fails when the configuration names a column in two roles.
     """
     out = output_dir or fresh_path(spark, "feature-table")
-    cols = config_columns(spark, source_dir, "grid", check=True)
+    cols = cfg.resolve_config(model_config(spark, source_dir), "grid", roles=cfg.ROLES)
     consolidate_extracts(spark, source_dir).write.parquet(f"{out}/auctions")
     auctions = spark.read.parquet(f"{out}/auctions")
     filtered, _ = quality.filter_records(auctions, n, output_path=f"{out}/filtered")

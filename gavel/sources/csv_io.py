@@ -39,8 +39,8 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**CSV_OPTIONS).option("quoteAll", "false").option("emptyValue", '""').csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType = AUCTION_SCHEMA) -> DataFrame:
-    """Read a folder written by :func:`write_csv` with an explicit schema."""
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType = AUCTION_SCHEMA) -> DataFrame:
+    """Read folders written by :func:`write_csv`, or such files, with an explicit schema in the order of their header."""
     raw = (spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("emptyValue", EMPTY_PLACEHOLDER)
            .option("mode", "FAILFAST").schema(schema).csv(path))
     return raw.select(*[

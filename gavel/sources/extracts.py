@@ -13,9 +13,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from gavel.functions.columns import parse_odometer, parse_text_timestamp
-from gavel.schema import AUCTION_FIELDS, AUCTION_SCHEMA
+from gavel.schema import AUCTION_FIELDS, AUCTION_SCHEMA, OLDER_EXTRACT_SCHEMA
+from gavel.session import child_names
+from gavel.sources.csv_io import CSV_OPTIONS, read_csv
 from gavel.sources.tables import read_table
 
 _TEXT_TIMES = ("auction_start_time", "auction_end_time")
@@ -70,28 +73,26 @@ def read_extracts(spark: SparkSession, source_dir: str,
     return [read_table(spark, source_dir, n) for n in names]
 
 
-def read_csv_extracts(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Load CSV extract files, one by one, and union them by column name.
+def read_csv_extracts(spark: SparkSession, folder: str, names: list[str] | None = None) -> DataFrame:
+    """Load CSV extract files of ``folder`` (default: all of them) and unite them by column name.
 
-    Files may differ in their columns (older files lack some); each is read
-    as text with its own header, typed by :func:`conform_extract`, and
-    stacked.  Text that is not a valid value of its column becomes null.
+    Files may differ in their columns and in the order of these; those with
+    the same header are read in one scan.  Files of the older layout hold times
+    and odometer as free text, which :func:`conform_extract` parses; in other
+    files a value that does not fit its column fails the job, as does a file
+    that is not there.  A name may also be a folder of part files.  Quoted line
+    breaks need a file to be read by one task: deliver large extracts in parts.
     """
-    frames = []
-    for path in paths:
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-        typed = []
-        for name, dtype in AUCTION_FIELDS:
-            if name not in raw.columns:
-                typed.append(F.lit(None).cast(dtype).alias(name))
-            elif name in _TEXT_TIMES or name == "extracted_at":
-                typed.append(parse_text_timestamp(F.col(name)).alias(name))
-            elif name == "auction_odometer":
-                typed.append(parse_odometer(F.col(name)).alias(name))
-            else:
-                typed.append(F.col(name).try_cast(dtype).alias(name))
-        frames.append(raw.select(*typed))
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for name in sorted(child_names(spark, folder) if names is None else set(names)):
+        path = f"{folder}/{name}"
+        by_header.setdefault(tuple(spark.read.options(**CSV_OPTIONS).csv(path).columns), []).append(path)
+    older = {f.name: f.dataType for f in OLDER_EXTRACT_SCHEMA}
+    found = []
+    for header, paths in by_header.items():
+        types = older if set(header) == set(older) else dict(AUCTION_FIELDS)
+        found.append(read_csv(spark, paths, StructType([StructField(c, types.get(c, StringType())) for c in header])))
+    return union_extracts(found) if found else empty_auctions(spark)
 
 
 def empty_auctions(spark: SparkSession) -> DataFrame:

@@ -4,6 +4,8 @@ import glob
 import math
 import os
 import shutil
+import subprocess
+import sys
 import tempfile
 from datetime import datetime
 
@@ -13,7 +15,8 @@ from pyspark.sql import functions as F
 from gavel.operators import models
 from gavel.plans import auctions, experiments, merges, modelling, streams
 from gavel.plans import auctions_sql, experiments_sql
-from gavel.sources.csv_io import csv_roundtrip
+from gavel.sources.csv_io import csv_roundtrip, write_csv
+from gavel.sources.extracts import conform_extract
 from gavel.sources.versioned import VersionedTable
 from tests.conftest import assert_same_rows, duck_for
 from tests.rows import auctions as make_auctions
@@ -105,16 +108,48 @@ def test_coefficients_match_closed_form(spark, small_dir, name):
         assert got[term] == pytest.approx(want[term], rel=1e-6, abs=1e-9)
 
 
-def test_saved_model_predicts_the_same(spark, mid_dir):
+def test_saved_models_score_every_auction_in_another_process(spark, mid_dir):
+    folder = experiments.save_models(spark, mid_dir, "ridge_a1", list(experiments.SCORED_TARGETS))
+    out = tempfile.mkdtemp(prefix="scored-") + "/all"
+    subprocess.run([sys.executable, "-c", f"""
+from gavel.plans import experiments
+from gavel.session import build_session
+spark = build_session("local[2]", conf={{"spark.sql.shuffle.partitions": "4"}})
+experiments.score_all_targets(spark, {mid_dir!r}, {folder!r}).write.parquet({out!r})"""], check=True, env={**os.environ, "PYTHONPATH": os.pathsep.join(sys.path)})
+    scored = spark.read.parquet(out).cache()
+    assert scored.where("sale_amount_observed is null").count() > 0
+    assert scored.where("floor_price_prediction is null or sale_amount_prediction is null or bid_count_prediction is null").count() == 0
     table = experiments.design_table(spark, mid_dir)
-    exp = experiments._grid_experiment(spark, mid_dir, "auction_floor_price", "linear")
-    _, before, _ = models.fit_experiment(table, exp)
-    path = tempfile.mkdtemp(prefix="model-") + "/m"
-    after = experiments.model_roundtrip_score(spark, mid_dir, model_path=path)
-    joined = before.join(after, "auction_id").select(
-        F.max(F.abs(before.prediction - after.prediction)).alias("d"), F.count(F.lit(1)).alias("n"))
-    row = joined.first()
-    assert row.n == before.count() and row.d < 1e-9
+    for dv, prefix in experiments.SCORED_TARGETS.items():
+        _, before, _ = models.fit_experiment(table, experiments._grid_experiment(spark, mid_dir, dv, "ridge_a1"))
+        difference = before.join(scored, "auction_id").select(F.max(F.abs(F.col("prediction") - F.col(f"{prefix}prediction"))), F.count("*")).first()
+        assert difference[0] < 1e-6 and difference[1] == before.count()
+
+
+def test_csv_extracts_of_different_layouts(spark, odd_dir):
+    folder = tempfile.mkdtemp(prefix="extracts-")
+    # Awkward values made up for the test.
+    current = make_auctions(spark, [{"vehicle_vin": ""}, {"vehicle_vin": None, "lister_dealer_territory": 'a "b",\nc é'}, {}, {}])
+    write_csv(current.select(*reversed(current.columns)), f"{folder}/new.csv")
+    write_csv(current.drop("auction_view_count"), f"{folder}/narrow.csv")
+    older = spark.read.parquet(f"{odd_dir}/early_extract.parquet")
+    write_csv(older, f"{folder}/old.csv")
+    with open(f"{folder}/unlisted.csv", "w") as f:
+        f.write("auction_id,auction_end_time\n1,not a time\n")
+    got = auctions.load_csv_extracts(spark, folder, ["old.csv", "narrow.csv", "new.csv"])
+    want = conform_extract(older).unionByName(current).unionByName(current.withColumn("auction_view_count", F.lit(None).cast("long")))
+    same_rows(got, want)
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        auctions.load_csv_extracts(spark, folder, ["new.csv", "missing.csv"])
+
+
+def test_boosted_models_learn(spark, mid_dir):
+    grid = experiments.experiment_grid(spark, mid_dir, ["ridge_a1", "gbt_reg_a"], ["gbt_clf_a"]).collect()
+    assert len(grid) == 2 * (2 * len(experiments.REGRESSION_TARGETS) + 1)
+    trained = {(r["dv"], r["model"]): r for r in grid if r["train_test"] == "train"}
+    for dv in experiments.REGRESSION_TARGETS:
+        assert trained[dv, "gbt_reg_a"]["r2"] > 0.2
+    assert trained[models.SOLD, "gbt_clf_a"]["roc_auc_score"] > 0.7
 
 
 def _finite(rows):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gavel.functions.columns import is_us_holiday, parse_odometer, parse_text_timestamp
-from gavel.operators import encoding, features, inference, metrics, quality, rollups
+from gavel.operators import config, encoding, features, inference, metrics, quality, rollups
 from tests.rows import auctions
 
 
@@ -211,3 +211,29 @@ def test_sorted_positions(spark):
     order = [r.auction_id for r in got.orderBy("position").collect()]
     assert order == ["1002", "1001", "1003", "1000", "1004"]
     assert sorted(r.position for r in got.collect()) == [1, 2, 3, 4, 5]
+
+
+def test_low_variance_columns_name_the_removed_ones(spark):
+    rows = spark.createDataFrame([(1.0, 5, None), (3.0, 5, 1.0), (None, 6, 1.5)], "a double, b int, c double")
+    found = {r["column_name"]: r["kept"] for r in quality.low_variance_columns(rows, ["a", "b", "c"], 0.5).collect()}
+    assert found == {"a": True, "b": False, "c": False}  # population variances 1, 2/9 and 1/16
+
+
+def test_columns_in_two_roles_fail(spark):
+    rows = [("grid", "misc", "auction_id", 0), ("grid", "cat_controls", "Colour ", 0), ("grid", "num_controls", "colour", 0),
+            ("other", "num_controls", "price", 0), ("other", "dvs", "price", 0)]
+    table = spark.createDataFrame(rows, "config_name string, role string, column_name string, ordinal int")
+    with pytest.raises(ValueError, match="cat_controls/num_controls=1"):
+        config.resolve_config(table, "grid")
+    assert config.resolve_config(table, "other").num_controls == ["price"]
+    with pytest.raises(ValueError, match="dvs/num_controls=1"):
+        config.resolve_config(table, "other", roles=config.ROLES)
+
+
+def test_legacy_matrix_encodes_text_and_declared_categories(spark):
+    rows = spark.createDataFrame([("1", "a", 2, 7, 1.5), ("2", "b", 1, None, None), ("3", None, 1, 9, 0.0)],
+                                 "auction_id string, colour string, week_num_cat int, flag int, price double")
+    found = encoding.preprocess_legacy(rows, ["colour", "week_num_cat", "flag"], ["price"])
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([
+        ("1", "week_num_cat_2", 1.0), ("2", "colour_b", 1.0), ("1", "flag", 7.0), ("2", "flag", None), ("3", "flag", 9.0),
+        ("1", "price", 1.5), ("2", "price", None), ("3", "price", 0.0)], key=str)
