@@ -8,7 +8,7 @@ families; inside each family the links are confirmed on the full shingle sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -23,7 +23,7 @@ from gavel.llm.tables import whole_groups, written
 
 SKETCH = 48          # kept hashes per document
 LISTED = 8           # of these, as many have inverted lists
-LIST_ROWS = 1024     # a longer list is compared block by block
+LIST_ROWS = 1024     # of a block; a longer list is compared block by block
 FAMILY_SHINGLES = 1_000_000  # so is a family with more shingles
 SLOTS = 512          # columns of the matrix that counts shared hashes
 
@@ -47,18 +47,44 @@ def _sketches(words: int):
     return run
 
 
-def _in_blocks(df: DataFrame, key: str, blocks: str) -> DataFrame:
-    """Deal the rows of each ``key`` into cells that hold every pair of its blocks.
+def _cells(rows: DataFrame, key: str) -> DataFrame:
+    """Deal the rows of each ``key`` into cells that hold every pair of blocks with one of the first ``apart``.
 
-    A key with one block has one cell.  With more, each row goes to one cell
-    for each other block, so no task gets more than two blocks of a group.
+    Rows carry the number of their block as ``own`` and the number of blocks as
+    ``blocks``.  No cell gets more than two blocks of a group.
     """
-    own = F.expr(f"pmod(xxhash64(node), {blocks})")
-    return (df.withColumn("own", own)
-            .withColumn("other", F.explode(F.expr(
-                f"filter(sequence(0L, {blocks} - 1), x -> x != own or {blocks} = 1)")))
+    others = F.expr("filter(sequence(0L, if(own < apart, blocks, apart) - 1), x -> x != own or blocks = 1)")
+    return (rows.withColumn("other", F.explode(others))
             .withColumn("cell", F.xxhash64(F.col(key), F.least("own", "other"), F.greatest("own", "other")))
-            .drop("own", "other"))
+            .drop("own", "other", "apart", "blocks"))
+
+
+def _linked(rows: DataFrame, key: str, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links (a, b) that ``compare`` finds within the groups of ``rows`` (key, node, weight), enough for their components.
+
+    A group that weighs more than 1 is cut into blocks, all of which are first
+    compared with one of them.  Members that are in one component by then need
+    no further comparison with each other; only those still apart from the
+    group's largest component meet all the others.  So a large group of copies
+    costs as much as its rows, and no link between components is lost.
+    """
+    groups = written(rows.groupBy(key).agg(F.ceil(F.sum("weight")).alias("blocks"), F.count("*").alias("members"))
+                     .where("members > 1").drop("members"), "groups")
+    dealt = rows.join(groups, key).withColumn("own", F.expr("pmod(xxhash64(node), blocks)")).withColumn("apart", F.lit(1).cast("long"))
+    links = written(compare(_cells(dealt, key)), "compared")
+    cut = groups.where("blocks > 1").select(key)
+    if cut.isEmpty():
+        return links
+    inside = written(rows.join(cut, key).join(connected_components(links), "node", "left")
+                     .withColumn("component", F.coalesce("component", "node")), "inside")
+    largest = (inside.groupBy(key, "component").count().groupBy(key)
+               .agg(F.max_by("component", F.struct("count", "component")).alias("largest")))
+    inside = inside.join(largest, key).withColumn("joined", F.col("component") == F.col("largest")).drop("component", "largest")
+    counts = inside.groupBy(key).agg(F.ceil(F.sum(F.when(~F.col("joined"), F.col("weight")))).alias("apart"),
+                                     F.ceil(F.sum(F.when(F.col("joined"), F.col("weight")))).alias("rest")).where("apart > 0")
+    own = F.when(F.col("joined"), F.expr("apart + pmod(xxhash64(node), rest)")).otherwise(F.expr("pmod(xxhash64(node), apart)"))
+    left = inside.join(counts, key).withColumn("own", own).withColumn("blocks", F.col("apart") + F.col("rest")).drop("joined", "rest")
+    return links.union(compare(_cells(left, key)))
 
 
 def _forest(linked: np.ndarray) -> np.ndarray:
@@ -157,10 +183,13 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     linked with nothing.  Rows that repeat a doc_id with the same text are in
     one component and are all marked kept or not alike; a null doc_id is never
     kept while its component has another id.  Documents without an id are
-    linked only with equal shingle sets.  Other columns are ignored.
+    linked only with equal shingle sets.  Other columns are ignored.  Texts of
+    any length are compared whole.
 
     Two linked documents share none of their smallest LISTED union hashes with
-    probability (1 - percent / 100) ** LISTED or less.
+    probability (1 - percent / 100) ** LISTED or less.  Sketches that overlap
+    4.5 standard deviations less than expected are not compared: about 3 in
+    100,000 pairs right at the limit, hardly any above it.
     """
     documents = documents.select("doc_id", "text")
     sketches = written(documents.mapInArrow(
@@ -169,22 +198,20 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
         F.first("sketch").alias("sketch")), "sets")
 
-    listed = sets.select("node", F.explode(F.slice("sketch", 1, LISTED)).alias("value"))
-    lists = written(listed.groupBy("value").agg(F.count("*").alias("found")).where("found > 1")
-                    .select("value", F.ceil(F.col("found") / LIST_ROWS).alias("blocks")), "lists")
-    related = (_in_blocks(listed.join(lists, "value"), "value", "blocks").select("node", "cell")
-               .join(sets.select("node", "n_shingles", "sketch"), "node")
-               .repartition("cell").sortWithinPartitions("cell")
-               .mapInArrow(_related(percent), "a binary, b binary"))
-    families = connected_components(related)
-
-    members = written(families.join(sets.select("node", "doc_id", "n_shingles"), "node"), "members")
-    sizes = written(members.groupBy("component").agg(F.greatest(
-        F.ceil(F.sum("n_shingles") / FAMILY_SHINGLES), F.ceil(F.count("*") / LIST_ROWS)).alias("blocks")), "sizes")
-    cells = _in_blocks(members.join(sizes, "component"), "component", "blocks").select("doc_id", "node", "cell")
-    confirmed = (documents.join(cells, "doc_id").repartition("cell").sortWithinPartitions("cell")
-                 .select("cell", "node", "text").mapInArrow(_confirmed(words, percent), "a binary, b binary"))
-    components = connected_components(confirmed)
+    def related(cells: DataFrame) -> DataFrame:
+        return (cells.select("node", "cell").join(sets.select("node", "n_shingles", "sketch"), "node")
+                .repartition("cell").sortWithinPartitions("cell").mapInArrow(_related(percent), "a binary, b binary"))
+
+    def confirmed(cells: DataFrame) -> DataFrame:
+        return (documents.join(cells.select("doc_id", "node", "cell"), "doc_id").repartition("cell").sortWithinPartitions("cell")
+                .select("cell", "node", "text").mapInArrow(_confirmed(words, percent), "a binary, b binary"))
+
+    row = F.lit(1 / LIST_ROWS)
+    listed = sets.select("node", F.explode(F.slice("sketch", 1, LISTED)).alias("value"), row.alias("weight"))
+    families = connected_components(_linked(listed, "value", related))
+    members = written(families.join(sets.select("node", "doc_id", "n_shingles"), "node")
+                      .withColumn("weight", F.greatest(F.col("n_shingles") / FAMILY_SHINGLES, row)).drop("n_shingles"), "members")
+    components = connected_components(_linked(members.withColumnRenamed("component", "family"), "family", confirmed))
 
     first = written(components.join(sets.select("node", "doc_id"), "node")
                     .groupBy("component").agg(F.min("doc_id").alias("linked_id")), "first")
