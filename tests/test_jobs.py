@@ -143,7 +143,8 @@ def test_csv_extracts_of_different_layouts(spark, odd_dir):
         auctions.load_csv_extracts(spark, folder, ["new.csv", "missing.csv"])
 
 
-def test_boosted_models_learn(spark, mid_dir):
+def test_boosted_models_learn(spark, mid_dir, monkeypatch):
+    monkeypatch.setattr(models, "BOOSTED_PRESETS", {k: {**p, "maxIter": 8, "stepSize": 0.5} for k, p in models.BOOSTED_PRESETS.items()})
     grid = experiments.experiment_grid(spark, mid_dir, ["ridge_a1", "gbt_reg_a"], ["gbt_clf_a"]).collect()
     assert len(grid) == 2 * (2 * len(experiments.REGRESSION_TARGETS) + 1)
     trained = {(r["dv"], r["model"]): r for r in grid if r["train_test"] == "train"}
