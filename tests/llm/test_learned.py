@@ -6,6 +6,7 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from gavel.llm import langid, quality, queries, toxicity
@@ -48,6 +49,30 @@ def test_toxicity_of_misspelt_words(spark):
     assert misspelt > 0.5 > kind and empty == null == 0
 
 
+def test_toxicity_score_is_average_and_maximum_of_word_vectors(spark):
+    r = np.random.default_rng(6)
+    model = toxicity.ToxicityModel(r.normal(0, 2, (toxicity.BUCKETS, 2)), -0.3)
+    texts = ["One", "a b, a", "many Words in a row " * 40, "ünï_cödé 12", "word " * 100_000]
+
+    def plain(text):
+        words = []
+        for word in toxicity.WORD.findall(text.lower()):
+            buckets = toxicity.word_grams([word])[1]
+            assert len(buckets) == sum(max(0, len(word) + 3 - n) for n in toxicity.SIZES)
+            words.append(model.gram_scores[buckets].mean(0))
+            if len(words) == 200 and len(set(text.split())) == 1:
+                break  # more of the same word change nothing
+        mean, peak = np.array(words).T
+        logit = mean.mean() + np.log(np.mean(np.exp(toxicity.SHARPNESS * peak))) / toxicity.SHARPNESS - 0.3
+        return 1 / (1 + math.exp(-logit))
+
+    frame = spark.createDataFrame([*enumerate(texts)], "i int, text string")
+    found = dict(map(tuple, frame.select("i", toxicity.toxicity_score(F.col("text"), model)).collect()))
+    assert [found[i] for i in range(len(texts))] == pytest.approx([plain(t) for t in texts])
+    nothing = toxicity.train_on_sample(frame.withColumnRenamed("i", "doc_id").limit(0), spark.createDataFrame([], "doc_id int, toxic int"))
+    assert frame.limit(0).select(toxicity.toxicity_score(F.col("text"), nothing)).collect() == []
+
+
 def kneser_ney(texts: list[str]):
     """Log-likelihood under interpolated modified Kneser-Ney trigrams, straight from the definition."""
     marked = [["<", "<", *t, ">"] for t in texts]
