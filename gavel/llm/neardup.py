@@ -110,11 +110,11 @@ def _related(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, offsets in whole_groups(batches, "cell"):
             sizes = table.column("n_shingles").to_numpy()
-            lists = table.column("sketch").combine_chunks()
+            lists = table.column("slots").combine_chunks()
             if isinstance(lists, pa.ChunkedArray):
                 lists = pa.concat_arrays(lists.chunks)
             ends = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
-            slots = lists.flatten().to_numpy() % SLOTS
+            slots = lists.flatten().to_numpy()
             nodes = table.column("node").to_pylist()
             a, b = [], []
             for start, end in zip(offsets[:-1], offsets[1:], strict=True):
@@ -199,7 +199,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         F.first("sketch").alias("sketch")), "sets")
 
     def related(cells: DataFrame) -> DataFrame:
-        return (cells.select("node", "cell").join(sets.select("node", "n_shingles", "sketch"), "node")
+        # Two bytes a hash are enough to count what two sketches share.
+        slots = F.transform("sketch", lambda x: F.pmod(x, F.lit(SLOTS)).cast("short")).alias("slots")
+        return (cells.select("node", "cell").join(sets.select("node", "n_shingles", slots), "node")
                 .repartition("cell").sortWithinPartitions("cell").mapInArrow(_related(percent), "a binary, b binary"))
 
     def confirmed(cells: DataFrame) -> DataFrame:
