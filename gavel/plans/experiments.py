@@ -229,75 +229,6 @@ def legacy_training_metrics(spark: SparkSession, source_dir: str, dv: str = "auc
                     "train_test", "sample_size", "r2", "mse", "rmse", F.lit(None).cast("double").alias("mae")))
 
 
-# Extra reference indicator that breaks the exact collinearity of the three
-# mutually exclusive condition lights with the intercept.
-LIGHTS_REFERENCE = "auction_is_blue_light_1"
-
-
-def reference_levels(rows: DataFrame, cat: list[str]) -> list[str]:
-    """Indicator names of each column's smallest level, plus the lights reference."""
-    mins = rows.agg(*[F.min(c).alias(c) for c in cat]).first()
-    return [f"{c}_{mins[c]}" for c in cat if mins[c] is not None] + [LIGHTS_REFERENCE]
-
-
-def _table_design(spark, source_dir, dv, sold_only=False):
-    cols = config_columns(spark, source_dir, "regression_table")
-    rows = filtered_rows(spark, source_dir)
-    table = features_of(rows)
-    if sold_only:
-        table = table.filter(F.col(models.SOLD) == 1)
-    complete = inference.complete_design_rows(table, cols.cat_controls + cols.num_controls + [dv])
-    return complete, cols
-
-
-def filtered_rows(spark, source_dir):
-    return filter_records(spark, source_dir)
-
-
-def features_of(rows):
-    from gavel.operators.features import create_features
-
-    return create_features(rows)
-
-
-def ols_summary(spark: SparkSession, source_dir: str, dv: str = "auction_floor_price",
-                dropcol: list[str] | None = None, sold_only: bool = False) -> DataFrame:
-    """OLS regression table on config 'regression_table' (reference levels named by default)."""
-    complete, cols = _table_design(spark, source_dir, dv, sold_only)
-    complete = complete.cache()
-    drop = reference_levels(complete, cols.cat_controls) if dropcol is None else dropcol
-    return inference.ols_table(complete, cols.cat_controls, cols.num_controls, dv, drop)
-
-
-def logit_summary(spark: SparkSession, source_dir: str, dropcol: list[str] | None = None) -> DataFrame:
-    """Logit regression table of the sold flag on config 'regression_table'."""
-    complete, cols = _table_design(spark, source_dir, models.SOLD)
-    complete = complete.cache()
-    drop = reference_levels(complete, cols.cat_controls) if dropcol is None else dropcol
-    return inference.logit_table(complete, cols.cat_controls, cols.num_controls, models.SOLD, drop)
-
-
-def significance_stars(spark: SparkSession, source_dir: str) -> DataFrame:
-    return inference.significance_stars(ols_summary(spark, source_dir))
-
-
-def stacked_regression(spark: SparkSession, source_dir: str, dropcol: list[str] | None = None) -> DataFrame:
-    """Floor-price OLS, sold-flag logit and sale-amount OLS stacked by term, with stars."""
-    fits = {
-        "floor_ols": ols_summary(spark, source_dir, "auction_floor_price", dropcol).withColumnRenamed("r2", "fit"),
-        "sold_logit": logit_summary(spark, source_dir, dropcol).withColumnRenamed("pseudo_r2", "fit"),
-        "sale_ols": ols_summary(spark, source_dir, "auction_sale_amount", dropcol, sold_only=True)
-        .withColumnRenamed("r2", "fit"),
-    }
-    parts = [t.select(F.lit(name).alias("model_name"), "term", "coef", "se", "stat", "p", "n", "fit",
-                      inference.stars(F.col("p")).alias("stars"))
-             for name, t in fits.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def linreg_fit(spark: SparkSession, source_dir: str, alpha: float = 0.0) -> DataFrame:
     """Coefficients of ending amount on floor price and odometer, training weeks, unscaled."""
     from pyspark.ml.feature import VectorAssembler
