@@ -24,13 +24,13 @@ COLUMNS = ["auction_id", "auction_vehicle_id", "lister_user_id", "auction_gross_
            "previous_floor_price", "lagged_auction_end_time", "previous_auction_end_time", "between_auctions"]
 
 
-def _in_ranges(df: DataFrame, order: list[Column], ranges: int | None, name: str) -> DataFrame:
+def in_ranges(df: DataFrame, order: list[Column], ranges: int | None, name: str) -> DataFrame:
     """``df`` dealt by ranges of ``order`` and written, with the number of each row's range as ``part``."""
     dealt = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
     return stored(dealt.withColumn("part", F.spark_partition_id()), name)
 
 
-def _across(rows: DataFrame, keys: list[str], summaries: dict[str, Column]) -> DataFrame:
+def across_ranges(rows: DataFrame, keys: list[str], summaries: dict[str, Column]) -> DataFrame:
     """(part, keys, summaries) of the groups that lie in more than one part; ``keys`` lead the order of the ranges."""
     edges = rows.groupBy("part").agg(F.min(F.struct(*keys)).alias("a"), F.max(F.struct(*keys)).alias("b"))
     split = (edges.select("part", F.explode(F.array("a", "b")).alias("k")).groupBy("k").agg(F.countDistinct("part").alias("parts"))
@@ -44,10 +44,10 @@ def _run_order() -> list[Column]:
 
 def _with_price_path(df: DataFrame, ranges: int | None) -> DataFrame:
     """Run numbers and price extremes of each lister's runs of a vehicle."""
-    rows = _in_ranges(df.withColumn("floor", clean_double(F.col("auction_floor_price"))),
+    rows = in_ranges(df.withColumn("floor", clean_double(F.col("auction_floor_price"))),
                       [*map(F.col, RUNS), *_run_order()], ranges, "runs")
     position = F.struct(F.col("auction_start_time").isNull(), "auction_start_time", "auction_id")
-    parts = _across(rows, RUNS, {"runs": F.count("*"), "highest": F.max("floor"), "lowest": F.min("floor"),
+    parts = across_ranges(rows, RUNS, {"runs": F.count("*"), "highest": F.max("floor"), "lowest": F.min("floor"),
                                  "first": F.min_by("floor", position)})
     group = Window.partitionBy(*RUNS)
     in_turn = group.orderBy("part")
@@ -77,12 +77,12 @@ def _with_price_path(df: DataFrame, ranges: int | None) -> DataFrame:
 def _with_neighbours(df: DataFrame, ranges: int | None) -> DataFrame:
     """Floor price and end time of the vehicle's runs before and after each row, across listers."""
     order = [F.col("auction_gross_run_number_calc").asc_nulls_last(), *_run_order()]
-    rows = _in_ranges(df, [F.col("auction_vehicle_id"), *order], ranges, "vehicles")
+    rows = in_ranges(df, [F.col("auction_vehicle_id"), *order], ranges, "vehicles")
     run = F.struct(F.col("auction_floor_price").alias("floor"), F.col("auction_end_time").alias("end"))
     position = F.struct(F.col("auction_gross_run_number_calc").isNull(), "auction_gross_run_number_calc",
                         F.col("auction_start_time").isNull(), "auction_start_time", "auction_id")
     in_turn = Window.partitionBy(*VEHICLE).orderBy("part")
-    carried = _across(rows, VEHICLE, {"first": F.min_by(run, position), "last": F.max_by(run, position)}).select(
+    carried = across_ranges(rows, VEHICLE, {"first": F.min_by(run, position), "last": F.max_by(run, position)}).select(
         "part", *VEHICLE, F.lag("last").over(in_turn).alias("before_part"), F.lead("first").over(in_turn).alias("after_part"))
     within = Window.partitionBy("part", *VEHICLE).orderBy(*order)
     return (rows.withColumn("before", F.lag(run).over(within)).withColumn("after", F.lead(run).over(within))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.operators import features as feat
-from gavel.operators import comparables, history, quality, rollups, skewed
+from gavel.operators import comparables, history, known, quality, rollups, skewed, survival
 from gavel.schema import AUCTION_COLUMNS, ID_COLUMNS
 from gavel.session import fresh_path
 from gavel.sources import extracts
@@ -161,6 +161,16 @@ def comparable_sales(spark: SparkSession, source_dir: str, days: int = 90) -> Da
     return comparables.comparable_sales(filter_public(spark, source_dir), days)
 
 
+def known_at_start_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What had happened to each auction's vehicle and lister before it started, for models that must not see the future."""
+    return known.known_at_start(write_consolidated(spark, source_dir))
+
+
+def time_to_sale(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vehicle code, the share of vehicles still unsold some days after their first public auction."""
+    return survival.time_to_sale(filter_public(spark, source_dir))
+
+
 def sale_outcome_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """What was known of each auction's sale, and when."""
     return history.version_history(multi_file_union(spark, source_dir))

@@ -401,3 +401,34 @@ h AS (
     count(*) FILTER (date_trunc('hour', auction_end_time) + INTERVAL 1 HOUR <= mark) AS late_auctions
   FROM {_A} LEFT JOIN d USING (extracted_at) WHERE auction_end_time IS NOT NULL GROUP BY 1)
 SELECT r.*, CAST(late_auctions AS BIGINT) AS late_auctions FROM ({HOURLY_ROLLUP_STREAM_SQL}) r JOIN h USING (hours_since_start)"""
+
+
+# Every pair of an auction and a run of its vehicle or lister that had ended by its start.
+KNOWN_AT_START_SQL = f"""
+WITH a AS (SELECT * FROM {_A}),
+v AS (
+  SELECT a.auction_id, count(*) AS runs, arg_max(struct_pack(f := r.auction_floor_price, b := r.auction_high_bid),
+    struct_pack(t := r.auction_end_time, i := r.auction_id)) AS latest
+  FROM a JOIN a r ON r.auction_vehicle_id = a.auction_vehicle_id AND r.auction_id <> a.auction_id
+    AND r.auction_end_time <= a.auction_start_time GROUP BY 1),
+l AS (
+  SELECT a.auction_id, count(*) AS runs, count(*) FILTER (r.auction_is_gross_sold) AS sold
+  FROM a JOIN a r ON r.lister_user_id = a.lister_user_id AND r.auction_id <> a.auction_id
+    AND r.auction_end_time <= a.auction_start_time GROUP BY 1)
+SELECT a.auction_id, coalesce(v.runs, 0) AS vehicle_runs, v.latest.f AS last_floor_price, v.latest.b AS last_high_bid,
+  coalesce(l.runs, 0) AS lister_runs, coalesce(l.sold, 0) AS lister_sold_runs, l.sold / l.runs AS lister_sell_through
+FROM a LEFT JOIN v USING (auction_id) LEFT JOIN l USING (auction_id)"""
+
+# Kaplan-Meier estimate per vehicle code, each day's vehicles at risk counted anew.
+TIME_TO_SALE_SQL = f"""
+WITH v AS (
+  SELECT vehicle_vin, min(auction_end_time) AS entry, max(auction_end_time) AS last,
+    min(auction_end_time) FILTER (auction_is_gross_sold) AS sale
+  FROM {_PUBLIC} WHERE vehicle_vin IS NOT NULL AND auction_end_time IS NOT NULL GROUP BY vehicle_vin, auction_vehicle_id),
+d AS (
+  SELECT vehicle_vin, sale IS NOT NULL AS is_sold,
+    CAST((epoch_us(coalesce(sale, last)) - epoch_us(entry)) // 86400000000 AS INTEGER) AS days FROM v),
+s AS (
+  SELECT vehicle_vin, days, (SELECT count(*) FROM d r WHERE r.vehicle_vin = d.vehicle_vin AND r.days >= d.days) AS at_risk, count(*) AS sold
+  FROM d WHERE is_sold GROUP BY vehicle_vin, days)
+SELECT *, product(1 - sold / at_risk) OVER (PARTITION BY vehicle_vin ORDER BY days) AS unsold_share FROM s"""

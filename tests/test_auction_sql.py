@@ -26,6 +26,8 @@ CASES = {
     "neighbour_auctions": (auctions.neighbour_auctions, sql.NEIGHBOUR_AUCTIONS_SQL),
     "vehicle_skew_features": (auctions.vehicle_skew_features, sql.VEHICLE_SKEW_FEATURES_SQL),
     "comparable_sales": (auctions.comparable_sales, sql.COMPARABLE_SALES_SQL),
+    "known_at_start_features": (auctions.known_at_start_features, sql.KNOWN_AT_START_SQL),
+    "time_to_sale": (auctions.time_to_sale, sql.TIME_TO_SALE_SQL),
     "sale_outcome_history": (auctions.sale_outcome_history, sql.SALE_OUTCOME_HISTORY_SQL),
     "elapsed_features": (auctions.elapsed_features, sql.ELAPSED_FEATURES_SQL),
     "create_features_legacy": (auctions.create_features_legacy, sql.CREATE_FEATURES_LEGACY_SQL),

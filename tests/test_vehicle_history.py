@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from gavel.operators import features, skewed
 from gavel.operators.comparables import comparable_sales
 from gavel.operators.history import version_history
+from gavel.operators.known import known_at_start
+from gavel.operators.survival import time_to_sale
 from gavel.sources import extracts
 from tests.conftest import normalise
 from tests.rows import auctions as make_auctions
@@ -42,7 +44,7 @@ def test_split_vehicle_of_equal_and_missing_values(spark):
 
 def test_no_range_holds_a_hot_vehicle_whole(spark):
     rows = make_auctions(spark, [{"auction_start_time": START + timedelta(minutes=i)} for i in range(400)])
-    dealt = skewed._in_ranges(rows, [F.col("auction_vehicle_id"), *skewed._run_order()], 8, "ranges")
+    dealt = skewed.in_ranges(rows, [F.col("auction_vehicle_id"), *skewed._run_order()], 8, "ranges")
     assert dealt.groupBy("part").count().agg(F.max("count")).first()[0] < 150
 
 
@@ -74,3 +76,33 @@ def test_outcomes_that_return_start_a_new_version(spark):
     assert [(r["version"], r["valid_from"], r["valid_to"]) for r in found] == [
         (1, days[0], days[2]), (2, days[2], days[3]), (3, days[3], days[5]), (4, days[5], None)]
     assert found[3]["auction_sale_amount"] is None and found[3]["auction_is_gross_sold"] is False
+
+
+@pytest.mark.parametrize("ranges", [1, 11])
+def test_known_at_start_equals_all_pairs(spark, ranges):
+    r = random.Random(ranges)
+    rows = [{"auction_id": str(i), "auction_vehicle_id": r.choice([1, 1, 1, 2, 3]), "lister_user_id": r.choice([10, 10, 11, None]),
+             "auction_floor_price": r.choice([None, 5.0, 7.0, 9.5]), "auction_high_bid": float(i),
+             "auction_is_gross_sold": r.choice([True, False, None]),
+             "auction_start_time": r.choice([None, *[START + timedelta(hours=r.randint(0, 40))] * 5]),
+             "auction_end_time": START + timedelta(hours=r.randint(0, 40))} for i in range(250)]
+    found = {row["auction_id"]: tuple(row)[1:] for row in known_at_start(make_auctions(spark, rows), ranges).collect()}
+    assert len(found) == len(rows)
+    for a in rows:
+        earlier = [e for e in rows if e is not a and a["auction_start_time"] and e["auction_end_time"] <= a["auction_start_time"]]
+        runs = [e for e in earlier if e["auction_vehicle_id"] == a["auction_vehicle_id"]]
+        last = max(runs, key=lambda e: (e["auction_end_time"], e["auction_id"]), default={})
+        listed = [e for e in earlier if e["lister_user_id"] == a["lister_user_id"] is not None]
+        sold = sum(e["auction_is_gross_sold"] is True for e in listed)
+        assert found[a["auction_id"]] == (len(runs), last.get("auction_floor_price"), last.get("auction_high_bid"),
+                                          len(listed), sold, sold / len(listed) if listed else None), a
+
+
+def test_unsold_share_by_hand(spark):
+    # Vehicle: (days of its auctions, day of its sale); the auction after the first sale changes nothing.
+    vehicles = {1: ([0, 3], 3), 2: ([0, 3, 9], 3), 3: ([2, 7], None), 4: ([1], 1), 5: ([0, 8], 8)}
+    rows = [{"auction_vehicle_id": v, "auction_end_time": START + timedelta(days=d), "auction_is_gross_sold": sale is not None and d >= sale}
+            for v, (days, sale) in vehicles.items() for d in days]
+    found = time_to_sale(make_auctions(spark, rows)).orderBy("days").collect()
+    assert [tuple(r)[1:4] for r in found] == [(0, 5, 1), (3, 4, 2), (8, 1, 1)]
+    assert [r["unsold_share"] for r in found] == pytest.approx([0.8, 0.4, 0.0])
