@@ -7,12 +7,16 @@ are searched with the expression.  A rule that needs no trigram searches all.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from re import _parser as regex_parser
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+RUN = 128  # matches whose places are summed up at a time
+SPANS = "array<struct<start:int,order:int,kind:string,end:int>>"
+
 
 class Rule(NamedTuple):
     kind: str
@@ -57,30 +61,46 @@ def trigram_query(pattern: str) -> list[frozenset[str]]:
     return sorted((g for g in found if not any(h < g for h in found)), key=sorted)
 
 
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` names it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _spans(text: Column, rule: Rule, order: int) -> Column:
     """Array of (start, order, kind, end) of the leftmost non-overlapping matches, in characters.
 
-    The text between matches and the matches themselves add up to the places.
+    The text between matches and the matches themselves add up to the places:
+    first within runs of RUN matches, then over the runs, as each step of a sum
+    copies what it has found so far.
     """
     pattern = F.lit(rule.pattern)
-    parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"),
-                         F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
-                         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("checked"))
-    kind = f"array<struct<start:int,order:int,kind:string,end:int>>"
+    # The last part is the text after the last match.
+    parts = F.transform(
+        F.filter(F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"),
+                              F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
+                              F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("checked")),
+                 lambda part: part["match"].isNotNull()),
+        lambda part: F.struct(F.length(part["gap"]).alias("gap"), F.length(part["match"]).alias("match"),
+                              (F.length(part["checked"]) >= max(rule.least, 1)).alias("holds")))
+    places = "array<struct<start:int,end:int>>"
 
     def step(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["gap"])
-        end = start + F.length(part["match"])
-        span = F.struct(start.alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(F.length(part["checked"]) >= max(rule.least, 1),
-                                                F.concat(done["spans"], F.array(span)))
-                        .otherwise(done["spans"]).alias("spans"))
+        start = done["at"] + part["gap"]
+        end = start + part["match"]
+        return F.struct(end.alias("at"), F.when(part["holds"], F.concat(done["places"], F.array(F.struct(start.alias("start"), end.alias("end")))))
+                        .otherwise(done["places"]).alias("places"))
 
-    # The last part is the text after the last match.
-    matched = F.filter(parts, lambda part: part["match"].isNotNull())
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("spans"))
-    return F.when(text.rlike(rule.pattern), F.aggregate(matched, start, step, lambda done: done["spans"])) \
-        .otherwise(F.array().cast(kind))
+    def runs(parts: Column) -> Column:
+        empty = F.struct(F.lit(0).alias("at"), F.array().cast(places).alias("places"))
+        numbers = F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / RUN).cast("int"))
+        return F.transform(numbers, lambda i: F.aggregate(F.slice(parts, i * RUN + 1, RUN), empty, step))
+
+    def joined(runs: Column) -> Column:
+        starts = F.aggregate(runs, F.array(F.lit(0)), lambda done, run: F.concat(done, F.array(F.element_at(done, -1) + run["at"])))
+        return F.flatten(F.zip_with(runs, F.slice(starts, F.lit(1), F.size(runs)), lambda run, at: F.transform(run["places"], lambda place: F.struct(
+            (at + place["start"]).alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), (at + place["end"]).alias("end")))))
+
+    return F.when(text.rlike(rule.pattern), _bound(_bound(parts, runs), joined)).otherwise(F.array().cast(SPANS))
 
 
 def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -88,7 +108,8 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataF
 
     Returns doc_id and spans: array of (start, order, kind, end) by start, then
     rule; ends are exclusive.  Null and empty texts have no spans; repeated rows
-    and null ids are searched like any other; other columns are ignored.
+    and null ids are searched like any other; other columns are ignored.  Texts
+    of any length are searched whole.
     """
     text = F.coalesce("text", F.lit(""))
     documents = documents.select("doc_id", text.alias("text")).withColumn("entry", F.xxhash64("doc_id", "text"))
@@ -108,5 +129,5 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataF
         documents = documents.join(candidates, "entry", "left")
         for kind in {w[0] for w in wanted}:
             spans[kind] = F.when(F.array_contains("kinds", kind), spans[kind]).otherwise(
-                F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>"))
+                F.array().cast(SPANS))
     return documents.select("doc_id", F.sort_array(F.concat(*spans.values())).alias("spans"))

@@ -25,7 +25,7 @@ def found(pattern: str, text: str, keep, flags: int = 0) -> list[tuple[int, int]
 
 
 def test_secrets_equal_plain_search(spark):
-    rows = made_up(1)
+    rows = made_up(1) + [(3, " é ".join(["0123456789abcdef" * 2, "AKIA" + "Q7" * 8, "cafe", "token=abc", "token=abcdef"] * 1_500))]
     frame = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, entry int")
     got = sorted((r["doc_id"] or 0, [(s["start"], s["kind"], s["end"]) for s in r["spans"]
                                      if s["kind"] in ("assign", "access", "hex")]) for r in secrets.find_secrets(frame).collect())
