@@ -146,6 +146,7 @@ class Experiment:
     w: int = 55
     k: int | None = None
     test_weeks: tuple[int, int] | None = None
+    fold: str | None = None  # column that says 'train' or 'test', instead of a split by week
     extra: dict = field(default_factory=dict)
 
     @property
@@ -154,7 +155,9 @@ class Experiment:
 
 
 def split_column(exp: Experiment) -> Column:
-    """'train' / 'test' / null for each row's week_num."""
+    """'train' / 'test' / null for each row, by its week_num unless the experiment names a column."""
+    if exp.fold is not None:
+        return F.col(exp.fold)
     wk = F.col("week_num")
     if exp.test_weeks is not None:
         lo, hi = exp.test_weeks
