@@ -237,3 +237,15 @@ def test_legacy_matrix_encodes_text_and_declared_categories(spark):
     assert sorted(map(tuple, found.collect()), key=str) == sorted([
         ("1", "week_num_cat_2", 1.0), ("2", "colour_b", 1.0), ("1", "flag", 7.0), ("2", "flag", None), ("3", "flag", 9.0),
         ("1", "price", 1.5), ("2", "price", None), ("3", "price", 0.0)], key=str)
+
+
+def test_frequent_codes_do_not_move_the_auctions(spark):
+    public = spark.range(3000).selectExpr("concat('code', id % 4) as vehicle_vin", "id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the table were large
+    try:
+        found = quality.filter_frequent_vin(public, 700)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert found.count() == 3000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
