@@ -194,3 +194,10 @@ def test_adaboost_weighted_median(spark):
             if acc >= half:
                 assert got[i] == pytest.approx(p)
                 break
+
+
+def test_training_and_scoring_share_one_design_table(spark, mid_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(experiments, "design_table", lambda *a, made=experiments.design_table: written.append(made(*a)) or written[-1])
+    scored = experiments.model_roundtrip_score(spark, mid_dir)
+    assert len(written) == 1 and scored.count() > 0
