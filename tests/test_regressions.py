@@ -2,9 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from gavel.operators import inference
+from gavel.operators import inference, least_squares
 from gavel.plans import regressions
 
 
@@ -32,6 +33,19 @@ def test_least_squares_table_equals_the_closed_form(spark):
         assert got[term].coef == pytest.approx(coef[i], rel=1e-5) and got[term].se == pytest.approx(se[i], rel=1e-5)
 
 
+def test_cross_products_of_sparse_and_dense_rows(spark, monkeypatch):
+    monkeypatch.setattr(least_squares, "BLOCK_ROWS", 7)
+    draw = np.random.default_rng(3)
+    x = draw.integers(-2, 3, (60, 9)) * (draw.random((60, 9)) < 0.4)
+    x[5] = 0
+    y = draw.normal(size=60)
+    rows = [(Vectors.dense(v) if i % 3 else Vectors.sparse(9, [(j, float(v[j])) for j in np.flatnonzero(v)]), float(y[i])) for i, v in enumerate(x)]
+    table = spark.createDataFrame(rows, ["features", "label"])
+    whole = np.column_stack([np.ones(60), x, y])
+    assert np.allclose(least_squares.cross_products(table, 9), whole.T @ whole)
+    assert not least_squares.cross_products(table.limit(0), 9).any()
+
+
 def test_collinear_terms_are_named(spark):
     table = (sales(spark).withColumn("kind", F.when(F.col("colour") == "red", "a").otherwise("b"))
              .withColumn("km", F.col("miles") * 1.609).withColumn("flat", F.lit(0.1)))
