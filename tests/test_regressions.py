@@ -1,5 +1,7 @@
 """Regression tables on sound, collinear and separated designs made up for the tests."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
@@ -46,6 +48,16 @@ def test_cross_products_of_sparse_and_dense_rows(spark, monkeypatch):
     assert not least_squares.cross_products(table.limit(0), 9).any()
 
 
+def test_dependent_columns_among_thousands_are_found_in_seconds():
+    draw = np.random.default_rng(4)
+    x = draw.normal(size=(4000, 3000))
+    x[:, 70], x[:, 2000], x[:, 2999] = x[:, 3] - 2 * x[:, 69], 0, x[:, 1500] + x[:, 69]
+    products, started = x.T @ x, time.perf_counter()
+    found = inference.dependent_columns(products)
+    assert list(np.flatnonzero(found)) == [70, 2000, 2999]
+    assert time.perf_counter() - started < 20  # column by column it takes over 30 s
+
+
 def test_collinear_terms_are_named(spark):
     table = (sales(spark).withColumn("kind", F.when(F.col("colour") == "red", "a").otherwise("b"))
              .withColumn("km", F.col("miles") * 1.609).withColumn("flat", F.lit(0.1)))
