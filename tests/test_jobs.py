@@ -201,3 +201,9 @@ def test_training_and_scoring_share_one_design_table(spark, mid_dir, monkeypatch
     monkeypatch.setattr(experiments, "design_table", lambda *a, made=experiments.design_table: written.append(made(*a)) or written[-1])
     scored = experiments.model_roundtrip_score(spark, mid_dir)
     assert len(written) == 1 and scored.count() > 0
+
+
+def test_a_design_table_holds_what_its_job_needs(spark, mid_dir):
+    table = experiments.design_table(spark, mid_dir, columns=["auction_odometer", "percentage"])
+    assert table.columns == ["auction_id", "week_num", "auction_is_gross_sold", "auction_odometer", "percentage"]
+    assert table.count() == auctions.filter_records(spark, mid_dir).count()

@@ -249,3 +249,29 @@ def test_frequent_codes_do_not_move_the_auctions(spark):
         assert found.count() == 3000
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_left_out_values_still_count_as_missing(spark):
+    df = auctions(spark, [{"auction_private_lane": x, "auction_high_bid": y, "auction_odometer": z}
+                          for x, y, z in [(None, 1.0, 5), ("a", float("nan"), 6), ("b", None, None), ("c", 2.0, 7)]])
+    narrow = quality.outlined(df, ["auction_id", "auction_odometer"])
+    assert narrow.columns == ["auction_id", "auction_odometer", "missing"]
+    whole = quality.filled(narrow, df.schema)
+    assert whole.dtypes == df.dtypes
+    assert by_id(whole, "auction_odometer") == by_id(df, "auction_odometer")
+    assert sorted(map(tuple, quality.missing_summary(whole).collect())) == sorted(map(tuple, quality.missing_summary(df).collect()))
+
+
+def test_features_follow_from_their_source_columns(spark):
+    df = auctions(spark, [{"auction_vehicle_id": i % 3, "lister_user_id": i % 2 or None, "auction_floor_price": 900.0 + 50 * i,
+                           "auction_high_bid": 1000.0, "auction_is_gross_sold": i % 4 == 0,
+                           "auction_start_time": datetime(2021, 3, 1 + i, 10), "auction_end_time": datetime(2021, 3, 1 + i, 11 + i)} for i in range(9)])
+    whole = features.create_features(df)
+    by_source = {}
+    for c in whole.columns:
+        if c not in df.columns:
+            by_source.setdefault(tuple(features.source_columns([c])), []).append(c)
+    assert len(by_source) > 3
+    for source, made in by_source.items():
+        narrow = quality.filled(quality.outlined(df, list(source)), df.schema)
+        assert by_id(features.create_features(narrow), *made) == by_id(whole, *made)
