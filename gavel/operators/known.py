@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from gavel.operators.skewed import across_ranges, in_ranges
 
 OWNER = ["kind", "owner"]
+# What is read of an auction.
+COLUMNS = ["auction_id", "auction_vehicle_id", "lister_user_id", "auction_start_time", "auction_end_time", "auction_floor_price",
+           "auction_high_bid", "auction_is_gross_sold"]
 
 
 def _events(auctions: DataFrame, kind: str, owner: str) -> DataFrame:
