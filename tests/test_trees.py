@@ -6,10 +6,10 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from gavel.operators import trees
-from gavel.operators.trees import Boosting, BoostedTrees, boosted
+from gavel.operators.trees import Boosting, BoostedTrees, Forest, boosted
 from gavel.session import fresh_path
 
 
@@ -55,3 +55,17 @@ def test_a_round_is_one_job_per_level_however_many_fits(spark, rows):
     boosted(rows, fits[:1])
     assert jobs == len(spark.sparkContext.statusTracker().getJobIdsForGroup("one-fit"))
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_a_forest_predicts_like_mllib_and_is_saved_and_loaded(spark, rows, monkeypatch):
+    monkeypatch.setattr(trees, "SUMS_AT_ONCE", 2000)  # several jobs a level
+    path = fresh_path(spark, "model")
+    model = Pipeline(stages=[Forest(trees=30, depth=6, seed=1)]).fit(rows)
+    model.save(path)
+    known = RandomForestRegressor(numTrees=30, maxDepth=6, featureSubsetStrategy="all", seed=1).fit(rows)
+    got, again, want = ([r.prediction for r in m.transform(rows).orderBy("a", "b", "n", "label").collect()]
+                        for m in (model, PipelineModel.load(path), known))
+    assert got == again and len(set(got)) > 50
+    assert sum(abs(x - y) for x, y in zip(got, want)) / len(got) < 0.1  # the draws of rows differ
+    trained = model.stages[0]
+    assert trained.getNumTrees == 30 and max(t.depth for t in trained.trees) == 6
