@@ -4,6 +4,8 @@ A document's sketch keeps the smallest hashes of its shingles.  Inverted lists
 of the smallest kept values bring similar documents together; the overlap of
 two sketches estimates their similarity and joins likely relatives into
 families; inside each family the links are confirmed on the full shingle sets.
+Documents that share little but a frequent passage meet in the lists of their
+rarer values.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -59,7 +62,8 @@ def _cells(rows: DataFrame, key: str) -> DataFrame:
             .drop("own", "other", "apart", "blocks"))
 
 
-def _linked(rows: DataFrame, key: str, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _linked(rows: DataFrame, key: str, compare: Callable[[DataFrame], DataFrame],
+            regroup: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Links (a, b) that ``compare`` finds within the groups of ``rows`` (key, node, weight), enough for their components.
 
     A group that weighs more than 1 is cut into blocks, all of which are first
@@ -67,6 +71,10 @@ def _linked(rows: DataFrame, key: str, compare: Callable[[DataFrame], DataFrame]
     no further comparison with each other; only those still apart from the
     group's largest component meet all the others.  So a large group of copies
     costs as much as its rows, and no link between components is lost.
+
+    With ``regroup``, which deals nodes into other groups that bring all similar
+    ones together, the members of groups with some still apart meet in those instead,
+    but for groups that are in one component already.
     """
     groups = written(rows.groupBy(key).agg(F.ceil(F.sum("weight")).alias("blocks"), F.count("*").alias("members"))
                      .where("members > 1").drop("members"), "groups")
@@ -79,11 +87,15 @@ def _linked(rows: DataFrame, key: str, compare: Callable[[DataFrame], DataFrame]
                      .withColumn("component", F.coalesce("component", "node")), "inside")
     largest = (inside.groupBy(key, "component").count().groupBy(key)
                .agg(F.max_by("component", F.struct("count", "component")).alias("largest")))
-    inside = inside.join(largest, key).withColumn("joined", F.col("component") == F.col("largest")).drop("component", "largest")
+    inside = inside.join(largest, key).withColumn("joined", F.col("component") == F.col("largest")).drop("largest")
     counts = inside.groupBy(key).agg(F.ceil(F.sum(F.when(~F.col("joined"), F.col("weight")))).alias("apart"),
                                      F.ceil(F.sum(F.when(F.col("joined"), F.col("weight")))).alias("rest")).where("apart > 0")
+    if regroup:
+        rows = written(regroup(inside.join(counts, key, "left_semi").select("node", "component").distinct()), "regrouped")
+        several = rows.groupBy(key).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+        return links.union(_linked(rows.join(several, key, "left_semi").drop("component"), key, compare))
     own = F.when(F.col("joined"), F.expr("apart + pmod(xxhash64(node), rest)")).otherwise(F.expr("pmod(xxhash64(node), apart)"))
-    left = inside.join(counts, key).withColumn("own", own).withColumn("blocks", F.col("apart") + F.col("rest")).drop("joined", "rest")
+    left = inside.join(counts, key).withColumn("own", own).withColumn("blocks", F.col("apart") + F.col("rest")).drop("joined", "rest", "component")
     return links.union(compare(_cells(left, key)))
 
 
@@ -99,6 +111,31 @@ def _forest(linked: np.ndarray) -> np.ndarray:
         label = low
 
 
+def _least_shared(n: int, percent: int) -> int:
+    """How many values the sketch of a set of size ``n`` shares at least with that of a similar one."""
+    if 100 * n <= percent * SKETCH:  # both sketches are the whole sets
+        return -(-percent * n // 100)
+    share, union = percent / 100, min(SKETCH, n)
+    return max(1, int(np.ceil(share * union - 4.5 * np.sqrt(share * (1 - share) * union))))
+
+
+def _rarest(frequent: np.ndarray, percent: int):
+    """The values of a sketch in whose lists it meets all similar ones, ``frequent`` ones only if it has too few others.
+
+    In any common order of all values, the first that two sketches share has all
+    others they share behind it.  So it is among the first of either sketch.
+    """
+    @F.pandas_udf("array<long>")
+    def chosen(sketches: pd.Series, sizes: pd.Series) -> pd.Series:
+        found = []
+        for sketch, n in zip(sketches, sizes, strict=True):
+            last = np.isin(sketch, frequent)
+            found.append(np.concatenate([sketch[~last], sketch[last]])[:len(sketch) - _least_shared(n, percent) + 1])
+        return pd.Series(found)
+
+    return chosen("sketch", "n_shingles")
+
+
 def _as_links(nodes: list[bytes], roots: list[bytes]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(nodes, pa.binary()), pa.array(roots, pa.binary())], ["a", "b"])
 
@@ -209,8 +246,17 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
                 .select("cell", "node", "text").mapInArrow(_confirmed(words, percent), "a binary, b binary"))
 
     row = F.lit(1 / LIST_ROWS)
+
+    def by_rarer_values(nodes: DataFrame) -> DataFrame:
+        members = written(sets.join(nodes, "node").select("node", "component", "n_shingles", "sketch"), "relisted")
+        # Some of the sketches show which values are frequent; that decides on the order of values only.
+        every = max(1, LIST_ROWS // 64)
+        counts = members.where(F.pmod(F.xxhash64("node"), F.lit(every)) == 0).select(F.explode("sketch").alias("value")).groupBy("value").count()
+        frequent = np.array([r.value for r in counts.where(F.col("count") * every > LIST_ROWS).collect()], dtype=np.int64)
+        return members.select("node", "component", F.explode(_rarest(frequent, percent)).alias("value"), row.alias("weight"))
+
     listed = sets.select("node", F.explode(F.slice("sketch", 1, LISTED)).alias("value"), row.alias("weight"))
-    families = connected_components(_linked(listed, "value", related))
+    families = connected_components(_linked(listed, "value", related, by_rarer_values))
     members = written(families.join(sets.select("node", "doc_id", "n_shingles"), "node")
                       .withColumn("weight", F.greatest(F.col("n_shingles") / FAMILY_SHINGLES, row)).drop("n_shingles"), "members")
     components = connected_components(_linked(members.withColumnRenamed("component", "family"), "family", confirmed))

@@ -65,3 +65,16 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     assert got == sorted([(1, 1, 1, True), (1, 1, 1, True), (1, 1, 1, True), (None, 1, 1, False), (2, 1, 1, False),
                           (None, 0, None, False)], key=str)
     assert neardup.near_duplicates(frame.limit(0)).collect() == []
+
+
+def test_texts_that_share_a_frequent_passage_are_not_compared_in_pairs(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "LIST_ROWS", 16)
+    dealt, cells = [], neardup._cells
+    monkeypatch.setattr(neardup, "_cells", lambda rows, key: dealt.append(cells(rows, key).cache()) or dealt[-1])
+    r = random.Random(5)
+    passage = " ".join(f"common{i}" for i in range(20))  # made up, like the words around it
+    rows = [(i, " ".join(f"own{r.randrange(10**9)}" for _ in range(40)) + " " + passage) for i in range(400)]
+    rows += [(1000 + i, text.replace(" common7 ", " other ")) for i, text in rows[::20]]
+    got = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    assert {tuple(r) for r in got} == brute(rows, 3, 85)
+    assert sum(d.count() for d in dealt) < 8 * len(rows)
