@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gavel.functions.columns import is_us_holiday, parse_odometer, parse_text_timestamp
-from gavel.operators import config, encoding, features, inference, metrics, quality, rollups
+from gavel.operators import config, encoding, features, inference, metrics, quality, results, rollups
 from tests.rows import auctions
 
 
@@ -275,3 +275,14 @@ def test_features_follow_from_their_source_columns(spark):
     for source, made in by_source.items():
         narrow = quality.filled(quality.outlined(df, list(source)), df.schema)
         assert by_id(features.create_features(narrow), *made) == by_id(whole, *made)
+
+
+def test_prediction_coverage_gives_no_task_more_than_its_share(spark, monkeypatch):
+    monkeypatch.setattr(results, "ROWS_PER_TASK", 1)
+    early, late = datetime(2022, 1, 1), datetime(2022, 1, 2)
+    rows = [("a", 1.0, early), ("a", 1.0, early), ("a", 2.0, late), ("b", None, early), ("b", None, early), ("x", 1.0, early), ("x", 3.0, early)]
+    stored = spark.createDataFrame([("e", "dv", "m", *r) for r in rows * 100],
+                                   "experiment string, dv string, model string, auction_id string, prediction double, scored_at timestamp_ntz")
+    found = results.prediction_coverage(stored, spark.createDataFrame([("a",), ("b",)], "auction_id string"))
+    assert [tuple(r) for r in found.collect()] == [("e", "dv", "m", 700, 3, 695, 200, 1, early, late)]
+    assert "hashpartitioning(auction_id" in (plan := found._jdf.queryExecution().toString()) and ", 701), REPARTITION_BY_NUM" in plan
