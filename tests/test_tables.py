@@ -46,6 +46,11 @@ def test_commits_write_changes_and_compact(spark, tmp_path, monkeypatch):
         assert table.read().count() == (len(want) if n % 3 == 0 else len({k for k, _, _ in rows}))
 
 
+def test_versions_are_sorted_after_the_shuffle_only(spark, odd_dir):
+    plan = auctions.consolidate_extracts(spark, odd_dir)._jdf.queryExecution().sparkPlan().toString()
+    assert "Window" in plan and "WindowGroupLimit" not in plan  # that one sorts, and spills, what each task reads
+
+
 def test_jobs_leave_their_tables(spark, mid_dir, tmp_path):
     rows = auctions.filter_records(spark, mid_dir, folder=f"{tmp_path}/filtered")
     assert rows.count() == spark.read.parquet(f"{tmp_path}/filtered/auctions").count() > 0
