@@ -35,6 +35,19 @@ def test_least_squares_table_equals_the_closed_form(spark):
         assert got[term].coef == pytest.approx(coef[i], rel=1e-5) and got[term].se == pytest.approx(se[i], rel=1e-5)
 
 
+def test_a_least_squares_table_reads_the_rows_twice(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    table = sales(spark).mapInArrow(counted, "colour string, week int, miles double, price double, sold int")
+    inference.ols_table(table, ["colour", "week"], ["miles"], "price").collect()
+    assert read.value == 2 * 400  # for levels and means, then for cross products
+
+
 def test_cross_products_of_sparse_and_dense_rows(spark, monkeypatch):
     monkeypatch.setattr(least_squares, "BLOCK_ROWS", 7)
     draw = np.random.default_rng(3)
